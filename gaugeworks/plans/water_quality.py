@@ -534,3 +534,25 @@ def parameter_row(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def all_target_columns() -> list[str]:
     return all_targets()
+
+
+def optional_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inventory of the regression's inputs under the missing-input policy.
+
+    ``observations`` and ``norm_params`` are required and abort the run when
+    they cannot be read; the yearly side tables are optional and are listed as
+    not loaded, with a warning, when absent.
+    """
+    from gaugeworks.sources.tables import source_inventory
+    return source_inventory(spark, tables_dir, ["observations", "norm_params"], ["met_annual", "soil_annual"])
+
+
+def run_scoped_sink(spark: SparkSession, tables_dir: str, *, run_id: str = "default",
+                    out_dir: str | None = None) -> DataFrame:
+    """Write the stacked observations under ``run_id`` and return the row count of every run kept.
+
+    Rerunning with the same ``run_id`` replaces only that run's partition.
+    """
+    out_dir = out_dir or output_dir(spark, "water_quality", "observations_by_run")
+    write_run_scoped(observations(spark, tables_dir), out_dir, run_id)
+    return spark.read.parquet(out_dir).groupBy("run_id").agg(F.count(F.lit(1)).alias("n_rows"))
