@@ -116,4 +116,4 @@ class WaterQualityConfig:
     candidates: tuple[str, ...] = ("random_forest", "boosted_trees", "ridge")
     baseline_r2: float = -4.9856
     top_k: int = 10
-    max_parallel_fits: int = 8
+    max_parallel_fits: int = 16

@@ -14,14 +14,22 @@ DATE_PREFIX_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})"
 # Field values that mean "missing" after trimming.
 MISSING_TEXT = ("", "NA")
 
+# White space trimmed from both ends of a field: space, tab, newline, carriage return,
+# form feed and vertical tab.
+WHITE_SPACE = " \t\n\r\f\u000b"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def clean_field(c: Column | str) -> Column:
-    """Trim leading and trailing white space; empty or exactly ``NA`` becomes null."""
-    trimmed = F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    """Trim leading and trailing white space; empty or exactly ``NA`` becomes null.
+
+    ``btrim`` over a character set (not a regular expression) keeps this cheap
+    where the optimizer inlines it into several later expressions.
+    """
+    trimmed = F.btrim(_col(c), F.lit(WHITE_SPACE))
     return F.when(trimmed.isin(*MISSING_TEXT), F.lit(None).cast("string")).otherwise(trimmed)
 
 
@@ -46,12 +54,5 @@ def parse_ymd_date(c: Column | str) -> Column:
 
     Later text is ignored; day-first text, junk and impossible dates give null.
     """
-    c = _col(c)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(c, DATE_PREFIX_PATTERN, i).try_cast("int")
-
-    return F.when(
-        c.rlike(DATE_PREFIX_PATTERN),
-        F.try_make_timestamp_ntz(part(1), part(2), part(3), F.lit(0), F.lit(0), F.lit(0)).cast("date"),
-    )
+    prefix = F.regexp_extract(_col(c), DATE_PREFIX_PATTERN, 0)
+    return F.try_to_date(F.when(prefix != "", prefix), "yyyy-M-d")

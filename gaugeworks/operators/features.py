@@ -25,7 +25,7 @@ from gaugeworks.config import (
     all_targets,
     target_groups,
 )
-from gaugeworks.functions.observations import interaction_columns, nan_to_null, present, sanitize_float
+from gaugeworks.functions.observations import interaction_columns
 from gaugeworks.operators.joins import first_match_lookup
 from gaugeworks.sources.tables import MissingSourceError, require_columns
 
@@ -40,6 +40,26 @@ def _double_columns(df: DataFrame) -> list[str]:
     return [n for n, t in df.dtypes if t in ("double", "float")]
 
 
+def _q(name: str) -> str:
+    return f"`{name}`"
+
+
+def _nan_free_exprs(df: DataFrame) -> list[F.Column]:
+    """Every column of ``df``, with NaN turned into null in the floating ones.
+
+    Built from SQL expression text, one call per column, which keeps plan
+    construction cheap for wide tables.
+    """
+    doubles = set(_double_columns(df))
+    return [F.expr(f"CASE WHEN isnan({_q(c)}) THEN NULL ELSE {_q(c)} END AS {_q(c)}") if c in doubles
+            else F.col(_q(c)) for c in df.columns]
+
+
+def present_expr(name: str) -> str:
+    """SQL text: the value is neither null nor NaN (infinity counts as present)."""
+    return f"({_q(name)} IS NOT NULL AND NOT isnan({_q(name)}))"
+
+
 def ingest_observations(*workbooks: DataFrame, year_col: str = "Year") -> DataFrame:
     """Stack observation tables by column name into one typed table.
 
@@ -54,8 +74,7 @@ def ingest_observations(*workbooks: DataFrame, year_col: str = "Year") -> DataFr
     stacked = workbooks[0]
     for wb in workbooks[1:]:
         stacked = stacked.unionByName(wb, allowMissingColumns=True)
-    doubles = set(_double_columns(stacked))
-    return stacked.select(*[nan_to_null(c).alias(c) if c in doubles else F.col(c) for c in stacked.columns])
+    return stacked.select(*_nan_free_exprs(stacked))
 
 
 def attach_side_tables(obs: DataFrame, met: DataFrame | None, soil: DataFrame | None,
@@ -68,8 +87,7 @@ def attach_side_tables(obs: DataFrame, met: DataFrame | None, soil: DataFrame |
 def _nan_free(side: DataFrame | None) -> DataFrame | None:
     if side is None:
         return None
-    doubles = set(_double_columns(side))
-    return side.select(*[nan_to_null(c).alias(c) if c in doubles else F.col(c) for c in side.columns])
+    return side.select(*_nan_free_exprs(side))
 
 
 def add_interactions(df: DataFrame) -> DataFrame:
@@ -101,7 +119,7 @@ def select_features(df: DataFrame, candidates: list[str] | None = None) -> list[
     candidates = candidates if candidates is not None else feature_candidates(df)
     if not candidates:
         return []
-    row = df.agg(*[F.count_if(present(c)).alias(f"_{i}") for i, c in enumerate(candidates)]).first()
+    row = df.agg(*[F.expr(f"count_if({present_expr(c)}) AS _{i}") for i, c in enumerate(candidates)]).first()
     return [c for i, c in enumerate(candidates) if row[f"_{i}"] > 0]
 
 
@@ -109,18 +127,22 @@ def drop_featureless_rows(df: DataFrame, features: list[str], *, check: bool = T
     """Keep rows with at least one present feature; fail when none is left."""
     if not features:
         raise NoDataError("no feature is present in any observation")
-    any_present = F.lit(False)
-    for c in features:
-        any_present = any_present | present(c)
-    kept = df.where(any_present)
+    kept = df.where(" OR ".join(present_expr(c) for c in features))
     if check and kept.isEmpty():
         raise NoDataError("no observation has any feature")
     return kept
 
 
 def sanitize_features(df: DataFrame, features: list[str]) -> DataFrame:
-    """Narrow each feature to float, then zero-fill null, NaN and infinite values."""
-    return df.withColumns({c: sanitize_float(c) for c in features})
+    """Narrow each feature to float, then zero-fill null, NaN and infinite values.
+
+    ``nanvl`` maps NaN to 0 and ``coalesce`` maps null to 0; the narrowing
+    comes first, so values that overflow single precision also become 0.
+    """
+    exprs = {c: F.expr(f"CASE WHEN abs(CAST({_q(c)} AS FLOAT)) = CAST('Infinity' AS FLOAT) THEN CAST(0 AS FLOAT) "
+                       f"ELSE coalesce(nanvl(CAST({_q(c)} AS FLOAT), CAST(0 AS FLOAT)), CAST(0 AS FLOAT)) END")
+             for c in features}
+    return df.withColumns(exprs)
 
 
 @dataclass(frozen=True)
@@ -136,8 +158,8 @@ class Standardizer:
         exprs = {}
         for c in columns:
             m, s = self.means[c], self.sds[c]
-            x = F.col(c).cast("double") - F.lit(m)
-            exprs[c + suffix] = x / F.lit(s) if s else x
+            x = f"(CAST({_q(c)} AS DOUBLE) - CAST({m!r} AS DOUBLE))"
+            exprs[c + suffix] = F.expr(f"{x} / CAST({s!r} AS DOUBLE)" if s else x)
         return df.withColumns(exprs)
 
 
@@ -146,8 +168,7 @@ def fit_standardizer(df: DataFrame, columns: list[str], where: F.Column | None =
     src = df.where(where) if where is not None else df
     aggs = []
     for i, c in enumerate(columns):
-        x = F.col(c).cast("double")
-        aggs += [F.avg(x).alias(f"m{i}"), F.stddev_pop(x).alias(f"s{i}")]
+        aggs += [F.expr(f"avg(CAST({_q(c)} AS DOUBLE)) AS m{i}"), F.expr(f"stddev_pop(CAST({_q(c)} AS DOUBLE)) AS s{i}")]
     row = src.agg(*aggs).first()
     means = {c: (row[f"m{i}"] if row[f"m{i}"] is not None else 0.0) for i, c in enumerate(columns)}
     sds = {c: (row[f"s{i}"] if row[f"s{i}"] is not None else 0.0) for i, c in enumerate(columns)}

@@ -102,9 +102,11 @@ def make_estimator(candidate: str, target: str, n_train: int, cfg: WaterQualityC
                                      minInstancesPerNode=p.min_instances_per_node, seed=p.seed, **common)
     if candidate == "boosted_trees":
         p = cfg.boosting
+        # No periodic checkpoint of the boosting state: its lineage is a chain of narrow
+        # steps over the cached training rows, which replays cheaply after a lost executor.
         return GBTRegressor(maxIter=p.rounds, maxDepth=p.max_depth, stepSize=p.learning_rate,
                             subsamplingRate=p.row_fraction, featureSubsetStrategy=p.feature_fraction,
-                            seed=p.seed, lossType="squared", **common)
+                            seed=p.seed, lossType="squared", checkpointInterval=-1, **common)
     if candidate == "ridge":
         return LinearRegression(regParam=cfg.ridge_alpha / max(n_train, 1), elasticNetParam=0.0,
                                 standardization=False, solver="normal", fitIntercept=True, **common)

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 import threading
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -21,7 +22,6 @@ from pyspark.sql import functions as F
 
 from gaugeworks.config import WaterQualityConfig, all_targets
 from gaugeworks.functions.observations import period_label as period_label_expr
-from gaugeworks.functions.observations import present
 from gaugeworks.operators import features as fx
 from gaugeworks.operators import models as mx
 from gaugeworks.operators.features import ID_COL
@@ -81,7 +81,7 @@ def select_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The kept feature list with 1-based positions, computed by one aggregate and a stack."""
     df = _with_side(spark, tables_dir)
     cands = fx.feature_candidates(df)
-    counts = df.agg(*[F.count_if(present(c)).alias(f"_{i}") for i, c in enumerate(cands)])
+    counts = df.agg(*[F.expr(f"count_if({fx.present_expr(c)}) AS _{i}") for i, c in enumerate(cands)])
     stacked = counts.select(F.inline(F.array(*[
         F.struct(F.lit(i).alias("idx"), F.lit(c).alias("feature"), F.col(f"_{i}").alias("n"))
         for i, c in enumerate(cands)])))
@@ -335,10 +335,13 @@ def _training_job(spark: SparkSession, tables_dir: str, cfg: WaterQualityConfig,
     write_run_scoped(_candidate_rows(run), f"{out_dir}/candidate_metrics", run_id)
     summary = _train_summary(run)
     write_run_scoped(summary, f"{out_dir}/training_summary", run_id)
-    for gm in run.trained():
-        cand = run.winners[gm.group.name].candidate
-        for t in gm.group.targets:
-            gm.models[cand][t].write().overwrite().save(f"{out_dir}/models/run_id={run_id}/{gm.group.name}/{t}")
+    saves = [(gm.models[run.winners[gm.group.name].candidate][t], f"{out_dir}/models/run_id={run_id}/{gm.group.name}/{t}")
+             for gm in run.trained() for t in gm.group.targets]
+    with ThreadPoolExecutor(max_workers=max(1, cfg.max_parallel_fits)) as pool:
+        list(pool.map(lambda mp: mp[0].write().overwrite().save(mp[1]), saves))
+    scales = [(gm.group.name, t, s.mean, s.sd, s.n_train) for gm in run.trained() for t, s in gm.scales.items()]
+    scale_df = spark.createDataFrame(scales, "Target_Group string, target string, mean double, sd double, n_train bigint")
+    write_run_scoped(scale_df, f"{out_dir}/target_scaling", run_id)
     return summary
 
 
