@@ -117,3 +117,4 @@ class WaterQualityConfig:
     baseline_r2: float = -4.9856
     top_k: int = 10
     max_parallel_fits: int = 16
+    rows_per_partition: int = 500_000

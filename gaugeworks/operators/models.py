@@ -61,6 +61,23 @@ def assemble(prep: PreparedFeatures) -> DataFrame:
     return va.transform(z).drop(*prep.features, *zcols)
 
 
+def size_partitions(data: DataFrame, rows_per_partition: int) -> DataFrame:
+    """Fit the partition count to the row count: about ``rows_per_partition`` rows per partition.
+
+    Model fitting runs many small jobs per fit; on modest data one task per
+    job is fastest, on large data the rows spread over as many partitions as
+    they need. Reducing the count uses ``coalesce`` (no shuffle).
+    """
+    n = data.count()
+    want = max(1, -(-n // max(1, rows_per_partition)))
+    have = data.rdd.getNumPartitions()
+    if want < have:
+        return data.coalesce(want)
+    if want > have:
+        return data.repartition(want)
+    return data
+
+
 def target_scales(data: DataFrame, groups: list[TargetGroup]) -> dict[tuple[str, str], TargetScale]:
     """Mean, population deviation and row count of every target on its group's training rows.
 

@@ -222,6 +222,20 @@ def _run_key(spark: SparkSession, tables_dir: str, cfg: WaterQualityConfig) -> t
     return (spark.sparkContext.applicationId, tables_dir, cfg)
 
 
+def _known_run(spark: SparkSession, tables_dir: str, cfg: WaterQualityConfig) -> TrainedRun | None:
+    with _RUNS_LOCK:
+        return _RUNS.get(_run_key(spark, tables_dir, cfg))
+
+
+def fitted_with(spark: SparkSession, tables_dir: str, candidate: str, cfg: WaterQualityConfig = DEFAULT) -> TrainedRun:
+    """A run holding fits of ``candidate``: the full training run when one exists, else a run of that
+    candidate alone (its fits are the same, since every fit is independent and seeded)."""
+    full = _known_run(spark, tables_dir, cfg)
+    if full is not None:
+        return full
+    return train(spark, tables_dir, replace(cfg, candidates=(candidate,)))
+
+
 def train(spark: SparkSession, tables_dir: str, cfg: WaterQualityConfig = DEFAULT) -> TrainedRun:
     """Fit all candidates for all available groups and choose the winners.
 
@@ -229,12 +243,11 @@ def train(spark: SparkSession, tables_dir: str, cfg: WaterQualityConfig = DEFAUL
     every fit and every scoring pass reads them instead of recomputing the
     feature pipeline, and a lost executor does not replay it.
     """
-    key = _run_key(spark, tables_dir, cfg)
-    with _RUNS_LOCK:
-        if key in _RUNS:
-            return _RUNS[key]
+    known = _known_run(spark, tables_dir, cfg)
+    if known is not None:
+        return known
     prep = prepare(spark, tables_dir, cfg)
-    data = mx.assemble(prep).checkpoint(eager=True)
+    data = mx.size_partitions(mx.assemble(prep).checkpoint(eager=True), cfg.rows_per_partition)
     groups = prep.available
     scales = mx.target_scales(data, groups)
     fitted = mx.fit_groups(data, groups, scales, cfg)
@@ -242,7 +255,7 @@ def train(spark: SparkSession, tables_dir: str, cfg: WaterQualityConfig = DEFAUL
     winners = mx.choose_winners(results)
     run = TrainedRun(prep, data, fitted, results, winners, cfg)
     with _RUNS_LOCK:
-        _RUNS[key] = run
+        _RUNS[_run_key(spark, tables_dir, cfg)] = run
     return run
 
 
@@ -266,7 +279,7 @@ def _scored_long(run: TrainedRun, candidate: str | None = None, groups: list[str
 
 
 def _predictions_of(spark: SparkSession, tables_dir: str, candidate: str, groups_filter=None) -> DataFrame:
-    run = train(spark, tables_dir)
+    run = fitted_with(spark, tables_dir, candidate)
     groups = None if groups_filter is None else [g.name for g in run.prep.available if groups_filter(g)]
     return _scored_long(run, candidate, groups).select(ID_COL, "Target_Group", "target", "predicted")
 
@@ -392,7 +405,7 @@ def _test_pairs(long: DataFrame) -> DataFrame:
 
 def regression_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Test-split error of ridge predictions per group."""
-    run = train(spark, tables_dir)
+    run = fitted_with(spark, tables_dir, "ridge")
     return group_metrics(_test_pairs(_scored_long(run, "ridge")))
 
 
