@@ -250,12 +250,18 @@ def prepare_features(obs: DataFrame, met: DataFrame | None, soil: DataFrame | No
     """
     require_columns(obs, [cfg.year_col], "observations")
     df = add_interactions(attach_side_tables(obs, met, soil, cfg.year_col))
-    features = select_features(df)
     groups = resolve_target_groups(df.columns)
     targets = [t for t in all_targets() if t in df.columns]
-    kept = drop_featureless_rows(df, features)
-    frame = sanitize_features(kept, features).select(
-        ID_COL, cfg.year_col, *features, *targets).withColumns(split_flags(cfg))
-    where = F.col("is_train") if cfg.fit_scaler_on == "train" else None
-    scaler = fit_standardizer(frame, features, where)
+    # The three statistics passes below (feature counts, row check, scaler) share one
+    # cached copy of the joined rows; it is released before returning.
+    df = df.cache()
+    try:
+        features = select_features(df)
+        kept = drop_featureless_rows(df, features)
+        frame = sanitize_features(kept, features).select(
+            ID_COL, cfg.year_col, *features, *targets).withColumns(split_flags(cfg))
+        where = F.col("is_train") if cfg.fit_scaler_on == "train" else None
+        scaler = fit_standardizer(frame, features, where)
+    finally:
+        df.unpersist()
     return PreparedFeatures(frame, features, groups, scaler, cfg)

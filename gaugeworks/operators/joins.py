@@ -51,5 +51,6 @@ def first_match_lookup(df: DataFrame, side: DataFrame | None, *, key: str = "Yea
     if not value_cols:
         return df
     first = first_rows_by_key(side, key, order_col, value_cols)
-    first = first.select(key, *[F.col(c).cast("double").alias(f"{prefix}{c}") for c in value_cols])
+    # One row per key: cached, so the size check and the broadcast share one computation.
+    first = first.select(key, *[F.col(c).cast("double").alias(f"{prefix}{c}") for c in value_cols]).cache()
     return df.join(bounded_broadcast(first, max_broadcast_rows), on=key, how="left")

@@ -201,6 +201,7 @@ def with_predictions(data: DataFrame, fitted: list[GroupModels], candidate_of: d
     so all predictions come from one pass over the rows.
     """
     out = data
+    scaled, raw = [], []
     for gm in fitted:
         chosen = [candidate_of[gm.group.name]] if candidate_of else list(candidates or gm.models)
         for cand in chosen:
@@ -209,10 +210,14 @@ def with_predictions(data: DataFrame, fitted: list[GroupModels], candidate_of: d
             for t in gm.group.targets:
                 m = gm.models[cand][t]
                 tmp = f"_raw_{cand}_{t}"
-                m = m.copy({m.predictionCol: tmp})
+                out = m.copy({m.predictionCol: tmp}).transform(out)
                 s = gm.scales[t]
-                out = m.transform(out).withColumn(pred_col(cand, t), F.col(tmp) * F.lit(s.sd) + F.lit(s.mean)).drop(tmp)
-    return out
+                raw.append(tmp)
+                scaled.append((F.col(tmp) * F.lit(s.sd) + F.lit(s.mean)).alias(pred_col(cand, t)))
+    if not scaled:
+        return out
+    keep = [F.col(f"`{c}`") for c in out.columns if c not in set(raw)]
+    return out.select(*keep, *scaled)
 
 
 def error_aggregates(pred: F.Column, actual: F.Column, mask: F.Column, prefix: str) -> list[F.Column]:

@@ -28,6 +28,10 @@ from gaugeworks.sources.tables import read_table
 
 BUCKET_COL = "path_bucket"
 
+# Version of the target table's layout; part of the default target location, so a
+# changed layout starts a new table instead of resuming an old one.
+TARGET_LAYOUT = "records-v1"
+
 
 def _bucket(path: F.Column, buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(path), F.lit(buckets)).cast("int")
@@ -93,7 +97,7 @@ def compliance_upsert(spark: SparkSession, tables_dir: str, *, target: str | Non
     """Merge all uploads of a folder of tables into its persistent consolidated table."""
     shared_dir(spark)
     if target is None:
-        key = hashlib.sha1(tables_dir.encode()).hexdigest()[:12]
+        key = hashlib.sha1(f"{TARGET_LAYOUT}:{tables_dir}".encode()).hexdigest()[:12]
         target = output_dir(spark, "compliance_upsert", key, "records")
     rows = read_table(spark, tables_dir, "compliance_rows")
     files = read_table(spark, tables_dir, "upload_files")
