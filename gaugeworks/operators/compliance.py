@@ -192,3 +192,62 @@ def ranked_report(summary: DataFrame, thresholds: DataFrame, cfg: ComplianceConf
         "position", *CITY_SUMMARY_COLUMNS,
         compliance_status(F.col("avg_overall_compliance"), F.lit(t)).alias("status"),
     )
+
+
+# Display labels of the national table, in print order.
+NATIONAL_LABELS = (
+    ("avg_environmental_score", "Environmental Score (%)"),
+    ("avg_safeguard_compliance", "Safeguard Compliance (%)"),
+    ("avg_ohs_compliance", "OHS Compliance (%)"),
+    ("avg_overall_compliance", "Overall Compliance (%)"),
+    ("national_grievance_redress_rate", "Grievance Redress Rate (%)"),
+    ("national_consultation_rate", "Consultation Rate (%)"),
+)
+
+# Display labels of the city ranking table, in print order.
+CITY_LABELS = (
+    ("city", "City"),
+    ("avg_environmental_score", "Env Score"),
+    ("avg_safeguard_compliance", "Safeguard"),
+    ("avg_ohs_compliance", "OHS"),
+    ("avg_overall_compliance", "Overall"),
+    ("grievance_redress_rate", "Grievance Rate"),
+    ("consultation_completion_rate", "Consultation Rate"),
+)
+
+
+def national_table(national: DataFrame) -> DataFrame:
+    """The national summary's six headline figures under their display labels."""
+    return national.select(*[F.col(c).alias(label) for c, label in NATIONAL_LABELS])
+
+
+def city_table(summary: DataFrame) -> DataFrame:
+    """The city ranking under display labels, with its position (best overall compliance first)."""
+    ranked = city_ranking(summary)
+    return ranked.select("position", *[F.col(c).alias(label) for c, label in CITY_LABELS])
+
+
+def region_summary(records: DataFrame, upload_files: DataFrame, sites: DataFrame) -> DataFrame:
+    """Per region of sites: sites and records counted, mean scores over records, and regional
+    rates as ratios of totals (like the national summary, one level down).
+
+    A record's region comes from its file's site. Sites and the manifest are
+    small lookups joined behind a size check; the aggregate is partial/final.
+    """
+    from gaugeworks.operators.joins import bounded_broadcast
+    site_region = upload_files.select("file_id", "site_code").join(
+        bounded_broadcast(sites.select("site_code", "region_name")), "site_code", "left")
+    r = records.join(bounded_broadcast(site_region), "file_id", "left")
+    agg = r.groupBy("region_name").agg(
+        F.countDistinct("site_code").alias("n_sites"),
+        F.count(F.lit(1)).alias("n_records"),
+        F.avg("environmental_score").alias("avg_environmental_score"),
+        F.avg("overall_compliance").alias("avg_overall_compliance"),
+        _sum0("grievance_redressed").alias("_red"), _sum0("grievance_total").alias("_tot"),
+        _sum0("consultations_held").alias("_held"), _sum0("consultations_planned").alias("_plan"),
+    )
+    return agg.select(
+        "region_name", "n_sites", "n_records", "avg_environmental_score", "avg_overall_compliance",
+        F.when(F.col("_tot") != 0, F.col("_red") / F.col("_tot") * 100.0).alias("grievance_redress_rate"),
+        F.when(F.col("_plan") != 0, F.col("_held") / F.col("_plan") * 100.0).alias("consultation_rate"),
+    )

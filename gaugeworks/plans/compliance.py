@@ -157,6 +157,22 @@ def key_findings(spark: SparkSession, tables_dir: str, cfg: ComplianceConfig = C
     return ops.key_findings(ops.national_summary(recs), ops.city_summary(recs), _thresholds(spark, tables_dir), cfg)
 
 
+def region_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compliance per region of sites: means over records and ratio-of-totals rates."""
+    rows, files, sites = _inputs(spark, tables_dir)
+    return ops.region_summary(uploads.compliance_records(rows, files, sites), files, sites)
+
+
+def report_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The city ranking table under display labels, as printed in the roll-up report."""
+    return ops.city_table(_summary(spark, tables_dir))
+
+
+def national_report_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The national headline figures under display labels."""
+    return ops.national_table(ops.national_summary(records(spark, tables_dir)))
+
+
 def _observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "observations")
 

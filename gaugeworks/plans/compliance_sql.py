@@ -238,3 +238,20 @@ COMPLIANCE_MONTHLY_STREAM = RECORDS_CTE + """
 SELECT CAST(date_trunc('month', date) AS DATE) AS month, avg(environmental_score) AS national_avg_score,
        count(*) AS n_records
 FROM all_records GROUP BY ALL"""
+
+REPORT_TABLES = RECORDS_CTE + _CITY + """
+SELECT CAST(row_number() OVER (ORDER BY avg_overall_compliance DESC NULLS LAST, city ASC) AS INTEGER) AS position,
+       city AS "City", avg_environmental_score AS "Env Score", avg_safeguard_compliance AS "Safeguard",
+       avg_ohs_compliance AS "OHS", avg_overall_compliance AS "Overall", grievance_redress_rate AS "Grievance Rate",
+       consultation_completion_rate AS "Consultation Rate"
+FROM city"""
+
+REGION_SUMMARY = RECORDS_CTE + """
+SELECT s.region_name, count(DISTINCT u.site_code) AS n_sites, count(*) AS n_records,
+       avg(r.environmental_score) AS avg_environmental_score, avg(r.overall_compliance) AS avg_overall_compliance,
+       CASE WHEN coalesce(sum(r.grievance_total), 0) <> 0
+            THEN coalesce(sum(r.grievance_redressed), 0) / sum(r.grievance_total) * 100 END AS grievance_redress_rate,
+       CASE WHEN coalesce(sum(r.consultations_planned), 0) <> 0
+            THEN coalesce(sum(r.consultations_held), 0) / sum(r.consultations_planned) * 100 END AS consultation_rate
+FROM records r LEFT JOIN upload_files u ON r.file_id = u.file_id LEFT JOIN sites s ON u.site_code = s.site_code
+GROUP BY s.region_name"""
