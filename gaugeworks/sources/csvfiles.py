@@ -1,10 +1,10 @@
 """CSV sources: side tables of unknown layout, and uploaded compliance files.
 
-Uploaded files come in several header layouts. Spark's CSV reader matches
-columns by position within one scan, so the files are scanned once per
-distinct header layout (taken from the manifest), each scan with the
-layout's own column names, and the scans are stacked by name. The site label
-is attached by joining the manifest on the scanned file path.
+Uploaded files come in several header layouts, and Spark's CSV reader
+matches columns by position within one scan. So uploaded files are read as
+text in one scan, each line finds its file's header layout and site label in
+the manifest (joined on the file path), and is parsed with that layout's own
+column names; fields are then picked by name.
 """
 
 from __future__ import annotations
@@ -28,33 +28,41 @@ def inferred_csv_scan(spark: SparkSession, path: str) -> DataFrame:
 
 
 def tagged_upload_scan(spark: SparkSession, manifest: DataFrame, fields: tuple[str, ...],
-                       base_path: str = "") -> DataFrame:
+                       base_path: str) -> DataFrame:
     """Read uploaded CSV files by their own header layouts and tag each line with its site label.
 
     ``manifest`` has ``file_path`` (relative to ``base_path``), ``header_line``,
-    ``file_id`` and ``city_label``. Every field in ``fields`` is returned as
-    trimmed text (empty or ``NA`` is null); a field that a file's header lacks
-    is null for its lines. ``line_no`` is not kept: lines are identified by
-    file and content.
+    ``file_id`` and ``city_label``. All ``.csv`` files under ``base_path`` are
+    read in one distributed text scan; each line is joined to its file's
+    manifest row by path, the header line is skipped, and the line is parsed
+    with ``from_csv`` under its own layout's column names. Every field in
+    ``fields`` is returned as trimmed text (empty or ``NA`` is null); a field
+    that a file's header lacks is null for its lines. Only the distinct header
+    layouts (a handful) are read on the driver. Quoted fields may hold commas
+    and doubled quotes, not line breaks.
     """
     layouts = [r["header_line"] for r in manifest.select("header_line").distinct().collect()]
-    prefix = base_path.rstrip("/") + "/" if base_path else ""
-    paths = manifest.select(F.concat(F.lit(prefix), F.col("file_path")).alias("_path"), "file_id", "city_label",
-                            "header_line")
-    parts = []
-    for layout in layouts:
+    prefix = base_path.rstrip("/") + "/"
+    paths = manifest.select(F.concat(F.lit(prefix), F.col("file_path")).alias("_path"), "file_id",
+                            F.col("city_label").alias("city"), "header_line")
+    text = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv").text(base_path)
+            .select(F.regexp_replace(F.col("value"), "\r$", "").alias("value"),
+                    F.regexp_replace(F.col("_metadata.file_path"), "^file:(//)?", "").alias("_path")))
+    lines = text.join(bounded_broadcast(paths), "_path").where(F.col("value") != F.col("header_line"))
+    csv_opts = {"escape": '"', "quote": '"'}
+    parsed = {}
+    for i, layout in enumerate(layouts):
         cols = [c.strip() for c in layout.split(",")]
-        files = [r["_path"] for r in paths.where(F.col("header_line") == layout).select("_path").collect()]
-        schema = ", ".join(f"`{c}` string" for c in cols)
-        scan = (spark.read.options(**CSV_READ_OPTIONS).schema(schema)
-                .option("enforceSchema", "false").csv(files))
-        scan = scan.select(*[F.col(f"`{c}`") for c in cols], F.col("_metadata.file_path").alias("_scanned"))
-        parts.append(scan.select(
-            "_scanned", *[(clean_field(F.col(f"`{f}`")) if f in cols else F.lit(None).cast("string")).alias(f)
-                          for f in fields]))
-    lines = parts[0]
-    for p in parts[1:]:
-        lines = lines.unionByName(p)
-    tags = bounded_broadcast(paths.select("_path", "file_id", F.col("city_label").alias("city")))
-    joined = lines.join(tags, F.regexp_replace(lines["_scanned"], "^file:", "") == F.regexp_replace(tags["_path"], "^file:", ""))
-    return joined.select("file_id", "city", *fields)
+        schema = ", ".join(f"`{c}` STRING" for c in cols)
+        parsed[layout] = (F.from_csv(F.col("value"), schema, csv_opts), cols)
+
+    def field(f: str) -> F.Column:
+        out = None
+        for layout, (struct, cols) in parsed.items():
+            if f not in cols:
+                continue
+            hit = F.col("header_line") == F.lit(layout)
+            out = F.when(hit, struct.getField(f)) if out is None else out.when(hit, struct.getField(f))
+        return clean_field(out) if out is not None else F.lit(None).cast("string")
+
+    return lines.select("file_id", "city", *[field(f).alias(f) for f in fields])
