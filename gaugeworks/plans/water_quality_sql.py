@@ -7,7 +7,7 @@ form; they are tested against closed forms and laws instead.
 
 from __future__ import annotations
 
-from gaugeworks.config import SPECTRAL_FEATURES
+from gaugeworks.config import SPECTRAL_FEATURES, target_groups
 
 _MET = ("rain_mm", "air_temp_c", "humidity_pct", "wind_ms", "evap_mm")
 _SOIL = ("moisture", "organic_carbon_pct", "ph", "lai", "ground_ndvi")
@@ -92,3 +92,84 @@ SELECT obs_id, "Year", coalesce("Year" <= 2020, false) AS is_train,
        coalesce("Year" IN (2019, 2020), false) AS is_validation,
        coalesce("Year" BETWEEN 2021 AND 2025, false) AS is_test
 FROM kept"""
+
+OBSERVATION_INGEST = f"""SELECT obs_id, source, sheet_row, station, "Year", {_nn('NDVI')} AS NDVI, {_nn('Thermal')} AS Thermal,
+       {_nn('chla_mean')} AS chla_mean
+FROM observations"""
+
+_KEPT_WIDE = _WIDE + f""",
+kept AS (
+  SELECT o.obs_id, o."Year"
+  FROM observations o LEFT JOIN met1 m ON o."Year" = m."Year" LEFT JOIN soil1 s ON o."Year" = s."Year"
+  WHERE {_PRESENT}
+),
+kept_wide AS (
+  SELECT w.* FROM wide w JOIN kept k ON w.obs_id = k.obs_id
+)"""
+
+_SANITIZED = _KEPT_WIDE + f""",
+raw_long AS (
+  SELECT obs_id, feature, raw
+  FROM (SELECT obs_id, {', '.join(_CANDIDATES)} FROM kept_wide)
+  UNPIVOT INCLUDE NULLS (raw FOR feature IN ({', '.join(_CANDIDATES)}))
+),
+sanitized AS (
+  SELECT r.obs_id, r.feature,
+         CASE WHEN TRY_CAST(r.raw AS FLOAT) IS NULL OR {_is_nan('TRY_CAST(r.raw AS FLOAT)')}
+                   OR isinf(TRY_CAST(r.raw AS FLOAT)) THEN CAST(0 AS FLOAT)
+              ELSE TRY_CAST(r.raw AS FLOAT) END AS value
+  FROM raw_long r JOIN features f ON r.feature = f.feature
+)"""
+
+SANITIZE_FEATURES = _SANITIZED + "\nSELECT obs_id, feature, value FROM sanitized"
+
+STANDARDIZE_FEATURES = _SANITIZED + """,
+stats AS (
+  SELECT feature, avg(CAST(value AS DOUBLE)) AS m, stddev_pop(CAST(value AS DOUBLE)) AS s FROM sanitized GROUP BY feature
+)
+SELECT x.obs_id, x.feature,
+       CASE WHEN st.s = 0 THEN CAST(x.value AS DOUBLE) - st.m ELSE (CAST(x.value AS DOUBLE) - st.m) / st.s END AS z
+FROM sanitized x JOIN stats st ON x.feature = st.feature"""
+
+_GROUPS = [(g, t, i + 1) for g, ts in target_groups() for i, t in enumerate(ts)]
+_GROUP_TARGETS: dict[str, list[str]] = {}
+for _g, _t, _ in _GROUPS:
+    _GROUP_TARGETS.setdefault(_g, []).append(_t)
+
+_TARGETS = _KEPT + f""",
+obs_targets AS (
+  SELECT k.obs_id, k."Year", {', '.join(f"{_nn('o.' + t)} AS {t}" for _, t, _ in _GROUPS)}
+  FROM kept k JOIN observations o ON k.obs_id = o.obs_id
+),
+target_long AS (
+  {' UNION ALL '.join(f"SELECT obs_id, \"Year\", '{g}' AS Target_Group, '{t}' AS target, {i} AS target_position, {t} AS actual, "
+                      f"({' AND '.join(f'{x} IS NOT NULL' for x in _GROUP_TARGETS[g])}) AS complete FROM obs_targets"
+                      for g, t, i in _GROUPS)}
+)"""
+
+TARGET_LONG = _TARGETS + """
+SELECT obs_id, "Year", Target_Group, target, CAST(target_position AS INTEGER) AS target_position, actual
+FROM target_long"""
+
+INCOMPLETE_TARGET_REPORT = _TARGETS + """,
+per_row AS (
+  SELECT DISTINCT obs_id, "Year", Target_Group, complete FROM target_long
+),
+splits AS (
+  SELECT 'train' AS split, obs_id, Target_Group, complete FROM per_row WHERE "Year" <= 2020
+  UNION ALL SELECT 'validation', obs_id, Target_Group, complete FROM per_row WHERE "Year" IN (2019, 2020)
+  UNION ALL SELECT 'test', obs_id, Target_Group, complete FROM per_row WHERE "Year" BETWEEN 2021 AND 2025
+),
+groups AS (SELECT DISTINCT Target_Group FROM target_long),
+split_names AS (SELECT * FROM (VALUES ('train'), ('validation'), ('test')) v(split))
+SELECT g.Target_Group, n.split, count(s.obs_id) AS n_rows, count(s.obs_id) FILTER (WHERE NOT s.complete) AS n_incomplete
+FROM groups g CROSS JOIN split_names n
+LEFT JOIN splits s ON s.Target_Group = g.Target_Group AND s.split = n.split
+GROUP BY g.Target_Group, n.split"""
+
+STANDARDIZE_TARGETS = _TARGETS + """
+SELECT Target_Group, target, avg(actual) AS mean,
+       CASE WHEN coalesce(stddev_pop(actual), 0) = 0 THEN 1.0 ELSE stddev_pop(actual) END AS sd,
+       count(actual) AS n_train
+FROM (SELECT Target_Group, target, CASE WHEN "Year" <= 2020 AND complete THEN actual END AS actual FROM target_long)
+GROUP BY Target_Group, target"""
