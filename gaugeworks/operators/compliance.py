@@ -98,6 +98,7 @@ def extreme_groups(summary: DataFrame, metric: str = "avg_overall_compliance", k
         F.struct(F.lit("highest").alias("extreme"), F.col("highest").alias("_value")),
     )).alias("e")).select("e.extreme", "e._value").where(F.col("_value").isNotNull())
     hits = summary.select(key, metric).where(F.col(metric).isNotNull())
+    # ``ext`` has at most two rows.
     return hits.join(F.broadcast(ext), hits[metric] == ext["_value"], "inner").select("extreme", key, metric)
 
 

@@ -26,5 +26,6 @@ def global_position(df: DataFrame, order: list[Column], name: str = "position",
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select("_pid", (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")).alias("_offset"))
     local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
+    # One offset row per partition: bounded by the partition count.
     out = ranged.join(F.broadcast(offsets), "_pid")
     return out.select((F.col("_offset") + local + 1).alias(name), *df.columns)

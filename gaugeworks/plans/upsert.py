@@ -22,6 +22,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gaugeworks.operators.joins import bounded_broadcast
 from gaugeworks.session import output_dir, shared_dir
 from gaugeworks.sources import uploads
 from gaugeworks.sources.tables import read_table
@@ -59,7 +60,7 @@ def batch_lines(rows: DataFrame, batch_files: DataFrame, sites: DataFrame, bucke
     lines = uploads.delivered_lines(rows, manifest).select("row_id", "file_id", "city", *uploads.TEXT_FIELDS).distinct()
     recs = uploads.typed_columns(lines)
     paths = latest.select("file_id", "file_path")
-    return recs.join(F.broadcast(paths), "file_id").withColumn(BUCKET_COL, _bucket(F.col("file_path"), buckets))
+    return recs.join(bounded_broadcast(paths), "file_id").withColumn(BUCKET_COL, _bucket(F.col("file_path"), buckets))
 
 
 def apply_uploads(spark: SparkSession, compliance_rows: DataFrame, upload_files: DataFrame, sites: DataFrame,
@@ -81,9 +82,10 @@ def apply_uploads(spark: SparkSession, compliance_rows: DataFrame, upload_files:
         new = batch_lines(compliance_rows, files, sites, buckets)
         existing = _read_target(spark, target)
         if existing is not None:
+            # At most ``buckets`` rows: a proven bound.
             touched = files.select(_bucket(F.col("file_path"), buckets).alias(BUCKET_COL)).distinct()
             kept = (existing.join(F.broadcast(touched), BUCKET_COL, "left_semi")
-                    .join(F.broadcast(files.select("file_path").distinct()), "file_path", "left_anti"))
+                    .join(bounded_broadcast(files.select("file_path").distinct()), "file_path", "left_anti"))
             new = kept.unionByName(new)
         content = new.checkpoint(eager=True)
         (content.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
