@@ -572,3 +572,25 @@ def run_scoped_sink(spark: SparkSession, tables_dir: str, *, run_id: str = "defa
     out_dir = out_dir or output_dir(spark, "water_quality", "observations_by_run")
     write_run_scoped(observations(spark, tables_dir), out_dir, run_id)
     return spark.read.parquet(out_dir).groupBy("run_id").agg(F.count(F.lit(1)).alias("n_rows"))
+
+
+def residuals_by_station(long: DataFrame, stations: DataFrame) -> DataFrame:
+    """Per group and station: pairs, mean residual (predicted - actual) and RMSE on complete test rows.
+
+    The aggregate is partial/final, so a station holding many rows is combined
+    map-side before the shuffle.
+    """
+    pairs = _test_pairs(long).join(stations, ID_COL)
+    e = F.col("predicted") - F.col("actual")
+    return pairs.groupBy("Target_Group", "station").agg(
+        F.count(F.lit(1)).alias("n_pairs"),
+        F.avg(e).alias("mean_residual"),
+        F.sqrt(F.avg(e * e)).alias("rmse"),
+    )
+
+
+def station_residuals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test residuals of each group's winner per observation station, to find stations the models miss."""
+    run = train(spark, tables_dir)
+    stations = read_table(spark, tables_dir, "observations").select(ID_COL, "station")
+    return residuals_by_station(_scored(run), stations)

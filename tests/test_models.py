@@ -112,3 +112,20 @@ def test_yearly_predictions_shape(spark, small_dir, run):
 def test_unknown_group_is_an_error(spark, small_dir):
     with pytest.raises(KeyError):
         wj.predict(spark, small_dir, groups=["Nitrate_mean"])
+
+
+def test_station_residuals_match_a_direct_computation(spark, small_dir, run):
+    got = {(r.Target_Group, r.station): r for r in wj.station_residuals(spark, small_dir).collect()}
+    pairs = wj._scored(run).where("is_test AND complete").select("obs_id", "Target_Group", "predicted", "actual")
+    stations = dict(spark.read.parquet(f"{small_dir}/observations.parquet").select("obs_id", "station").collect())
+    sums = {}
+    for r in pairs.collect():
+        k = (r.Target_Group, stations[r.obs_id])
+        n, s, s2 = sums.get(k, (0, 0.0, 0.0))
+        e = r.predicted - r.actual
+        sums[k] = (n + 1, s + e, s2 + e * e)
+    assert set(got) == set(sums)
+    for k, (n, s, s2) in sums.items():
+        assert got[k].n_pairs == n
+        assert got[k].mean_residual == pytest.approx(s / n, abs=1e-9)
+        assert got[k].rmse == pytest.approx(math.sqrt(s2 / n), abs=1e-9)
