@@ -269,3 +269,28 @@ def csv_sink(spark: SparkSession, tables_dir: str, *, out_dir: str | None = None
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def late_arrival_report(spark: SparkSession, tables_dir: str, *, late_after_days: int = 30) -> DataFrame:
+    """Per uploaded file: its distinct lines, lines with a parsed date, lines that arrived more than
+    ``late_after_days`` days after their record date, and the longest delay in days.
+
+    A line delivered more than once counts once, at its first arrival.
+    """
+    from gaugeworks.functions.text import parse_ymd_date
+    rows, files, _ = _inputs(spark, tables_dir)
+    lines = uploads.delivered_lines(rows, uploads.upload_manifest(files), keep=("ingested_at",))
+    first = lines.groupBy("row_id", "file_id", "date").agg(F.min("ingested_at").alias("arrived"))
+    # Arrival day in UTC from epoch seconds, so the result does not depend on the session time zone.
+    arrived_day = F.floor(F.col("arrived").cast("long") / 86400)
+    delay = arrived_day - F.datediff(parse_ymd_date("date"), F.lit("1970-01-01").cast("date"))
+    per_file = first.withColumn("_delay", delay).groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count("_delay").alias("n_dated"),
+        F.count_if(F.col("_delay") > late_after_days).alias("n_late"),
+        F.max("_delay").alias("max_delay_days"),
+    )
+    return files.select("file_id", "site_code").join(per_file, "file_id", "left").select(
+        "file_id", "site_code",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("n_lines", "n_dated", "n_late")],
+        F.col("max_delay_days").cast("int").alias("max_delay_days"))

@@ -255,3 +255,19 @@ SELECT s.region_name, count(DISTINCT u.site_code) AS n_sites, count(*) AS n_reco
             THEN coalesce(sum(r.consultations_held), 0) / sum(r.consultations_planned) * 100 END AS consultation_rate
 FROM records r LEFT JOIN upload_files u ON r.file_id = u.file_id LEFT JOIN sites s ON u.site_code = s.site_code
 GROUP BY s.region_name"""
+
+LATE_ARRIVAL_REPORT = f"WITH {_MANIFEST},\n{_LINES}" + f""",
+arrivals AS (SELECT row_id, min(ingested_at) AS arrived FROM compliance_rows GROUP BY row_id),
+dated AS (
+  SELECT l.file_id, l.row_id,
+         date_diff('day', {_date('l.date')}, CAST(a.arrived AT TIME ZONE 'UTC' AS DATE)) AS delay
+  FROM lines l JOIN arrivals a ON l.row_id = a.row_id
+),
+per_file AS (
+  SELECT file_id, count(*) AS n_lines, count(delay) AS n_dated, count(*) FILTER (WHERE delay > 30) AS n_late,
+         max(delay) AS max_delay_days
+  FROM dated GROUP BY file_id
+)
+SELECT u.file_id, u.site_code, coalesce(p.n_lines, 0) AS n_lines, coalesce(p.n_dated, 0) AS n_dated,
+       coalesce(p.n_late, 0) AS n_late, CAST(p.max_delay_days AS INTEGER) AS max_delay_days
+FROM upload_files u LEFT JOIN per_file p ON u.file_id = p.file_id"""
