@@ -19,7 +19,9 @@ def test_csv_round_trip_keeps_nulls_and_quotes(spark, tmp_path):
     path = write_csv(df, str(tmp_path / "t"))
     back = read_csv(spark, path, "id int, txt string, v double")
     assert sorted(back.collect()) == sorted(df.collect())
-    assert "NA" in open([os.path.join(path, f) for f in os.listdir(path) if f.endswith(".csv")][0]).read()
+    parts = [os.path.join(path, f) for f in os.listdir(path) if f.endswith(".csv")]
+    text = "".join(open(p).read() for p in parts)
+    assert "NA" in text
 
 
 def test_inferred_scan_types(spark, tmp_path):
