@@ -12,15 +12,16 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 
-    It is the session's ``spark.checkpoint.dir``. When that is unset, the
-    warehouse folder is used instead and registered as the checkpoint folder, so
-    that ``DataFrame.checkpoint`` works too.
+    It is the session's ``spark.checkpoint.dir``, else the folder already
+    registered with ``SparkContext.setCheckpointDir``. When neither is set, the
+    warehouse folder is used instead and registered as the context's checkpoint
+    folder, so that ``DataFrame.checkpoint`` works too. (``spark.checkpoint.dir``
+    is a core setting that a running session cannot change.)
     """
-    path = spark.conf.get(CHECKPOINT_CONF, None)
+    path = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not path:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         path = warehouse.rstrip("/") + "/_checkpoints"
-        spark.conf.set(CHECKPOINT_CONF, path)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
     return path
