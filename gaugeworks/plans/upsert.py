@@ -5,6 +5,11 @@ of one period of upload time. Applying a file removes every target row whose
 file has the same ``file_path`` and inserts the file's lines, one per distinct
 ``row_id``. After the last batch the table equals the consolidated records.
 
+Several pending batches may be applied in one pass: within a pass the latest
+upload of each path wins, which is what applying the batches one after another
+gives. A backfill of many batches then scans the delivered lines once instead
+of once per batch; ``batches_per_pass`` bounds the work of one pass.
+
 The target is a Parquet table partitioned by a hash bucket of ``file_path``,
 so a batch rewrites only the buckets its files touch (dynamic partition
 overwrite). The new content of those buckets is checkpointed before the
@@ -64,21 +69,26 @@ def batch_lines(rows: DataFrame, batch_files: DataFrame, sites: DataFrame, bucke
 
 
 def apply_uploads(spark: SparkSession, compliance_rows: DataFrame, upload_files: DataFrame, sites: DataFrame,
-                  target: str, *, period: str = "year", buckets: int = 64, replay: bool = False) -> DataFrame:
+                  target: str, *, period: str = "year", buckets: int = 64, replay: bool = False,
+                  batches_per_pass: int | None = None) -> DataFrame:
     """Apply every upload batch not yet committed to ``target`` and return the target table.
 
     ``period`` is the unit of upload time that forms a batch (any
     ``date_trunc`` unit). The batch keys are the distinct periods, a short list
     bounded by the time span. ``replay`` re-applies committed batches too.
+    Pending batches are applied in order, ``batches_per_pass`` at a time (all
+    of them in one pass when ``None``); each pass commits its batch keys
+    together once its buckets are written.
     """
     log_path = f"{target}_commits"
     done = set() if replay else _committed(spark, log_path)
     keyed = upload_files.withColumn("_batch", F.date_format(F.date_trunc(period, "uploaded_at"), "yyyy-MM-dd HH:mm:ss"))
     batches = [r["_batch"] for r in keyed.select("_batch").distinct().orderBy("_batch").collect()]
-    for b in batches:
-        if b in done:
-            continue
-        files = keyed.where(F.col("_batch") == b).drop("_batch")
+    pending = [b for b in batches if b not in done]
+    step = max(1, batches_per_pass or len(pending) or 1)
+    for i in range(0, len(pending), step):
+        chunk = pending[i:i + step]
+        files = keyed.where(F.col("_batch").isin(*chunk)).drop("_batch")
         new = batch_lines(compliance_rows, files, sites, buckets)
         existing = _read_target(spark, target)
         if existing is not None:
@@ -90,12 +100,12 @@ def apply_uploads(spark: SparkSession, compliance_rows: DataFrame, upload_files:
         content = new.checkpoint(eager=True)
         (content.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BUCKET_COL).parquet(target))
-        spark.createDataFrame([(b,)], "batch string").write.mode("append").parquet(log_path)
+        spark.createDataFrame([(b,) for b in chunk], "batch string").write.mode("append").parquet(log_path)
     return spark.read.parquet(target).select(*uploads.RECORD_COLUMNS)
 
 
 def compliance_upsert(spark: SparkSession, tables_dir: str, *, target: str | None = None,
-                      period: str = "year") -> DataFrame:
+                      period: str = "year", batches_per_pass: int | None = None) -> DataFrame:
     """Merge all uploads of a folder of tables into its persistent consolidated table."""
     shared_dir(spark)
     if target is None:
@@ -104,4 +114,4 @@ def compliance_upsert(spark: SparkSession, tables_dir: str, *, target: str | Non
     rows = read_table(spark, tables_dir, "compliance_rows")
     files = read_table(spark, tables_dir, "upload_files")
     sites = read_table(spark, tables_dir, "sites")
-    return apply_uploads(spark, rows, files, sites, target, period=period)
+    return apply_uploads(spark, rows, files, sites, target, period=period, batches_per_pass=batches_per_pass)

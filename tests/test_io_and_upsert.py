@@ -85,3 +85,28 @@ def test_upsert_equals_records_and_replays_cleanly(spark, tmp_path):
     b = upsert.apply_uploads(spark, t["compliance_rows"], t["upload_files"], t["sites"], target, period="day",
                              replay=True)
     assert b.exceptAll(expect).count() == 0 and expect.exceptAll(b).count() == 0
+
+
+def test_upsert_pass_size_does_not_change_the_table(spark, tmp_path):
+    t = tables(spark)
+    expect = uploads.compliance_records(t["compliance_rows"], t["upload_files"], t["sites"])
+    for per_pass in (1, 2, None):
+        target = str(tmp_path / f"target_{per_pass}")
+        got = upsert.apply_uploads(spark, t["compliance_rows"], t["upload_files"], t["sites"], target,
+                                   period="day", batches_per_pass=per_pass)
+        assert got.exceptAll(expect).count() == 0 and expect.exceptAll(got).count() == 0
+
+
+def test_upsert_resumes_after_a_stop(spark, tmp_path):
+    t = tables(spark)
+    target = str(tmp_path / "target")
+    files = t["upload_files"]
+    first_day = files.agg(F.min(F.date_trunc("day", "uploaded_at"))).first()[0]
+    # A stop after the first day's uploads: only those were applied and committed.
+    early = files.where(F.date_trunc("day", "uploaded_at") == F.lit(first_day))
+    upsert.apply_uploads(spark, t["compliance_rows"], early, t["sites"], target, period="day")
+    got = upsert.apply_uploads(spark, t["compliance_rows"], files, t["sites"], target, period="day")
+    expect = uploads.compliance_records(t["compliance_rows"], files, t["sites"])
+    assert got.exceptAll(expect).count() == 0 and expect.exceptAll(got).count() == 0
+    commits = spark.read.parquet(f"{target}_commits")
+    assert commits.count() == commits.distinct().count()
