@@ -196,17 +196,24 @@ def upload_completeness_check(spark: SparkSession, tables_dir: str, *, quarantin
     rows, files, _ = _inputs(spark, tables_dir)
     manifest = uploads.upload_manifest(files)
     lines = uploads.delivered_lines(rows, manifest)
-    distinct = uploads.line_quality(lines.select("row_id", "file_id", *uploads.TEXT_FIELDS).distinct())
+    # Quality flags per delivered row; copies of a line are exact, so they share their flags.
+    flagged = uploads.line_quality(lines.select("row_id", "file_id", *uploads.TEXT_FIELDS))
     quarantine_path = quarantine_path or output_dir(spark, "compliance", "quarantined_lines")
-    distinct.where(F.col("bad_date") | F.col("bad_number")).write.mode("overwrite").parquet(quarantine_path)
-    per_file_lines = rows.groupBy("file_id").agg(F.count(F.lit(1)).alias("_delivered"))
-    per_file = distinct.groupBy("file_id").agg(
+    # Only flagged lines carry their text through a shuffle, to drop their copies.
+    flagged.where(F.col("bad_date") | F.col("bad_number")).distinct().write.mode("overwrite").parquet(quarantine_path)
+    # One row per line with its number of copies; the partial aggregate runs before the shuffle.
+    per_line = flagged.groupBy("file_id", "row_id").agg(
+        F.count(F.lit(1)).alias("_copies"),
+        F.max("bad_date").alias("bad_date"),
+        F.max("bad_number").alias("bad_number"),
+    )
+    per_file = per_line.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("received_lines"),
+        F.sum("_copies").alias("_delivered"),
         F.count_if("bad_date").alias("bad_dates"),
         F.count_if("bad_number").alias("bad_numbers"),
     )
-    out = (manifest.select("file_id", "site_code", "line_count", "superseded")
-           .join(per_file, "file_id", "left").join(per_file_lines, "file_id", "left"))
+    out = manifest.select("file_id", "site_code", "line_count", "superseded").join(per_file, "file_id", "left")
     received = F.coalesce(F.col("received_lines"), F.lit(0)).cast("bigint")
     return out.select(
         "file_id", "site_code",
