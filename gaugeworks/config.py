@@ -61,6 +61,16 @@ def all_targets() -> list[str]:
     return [t for _, cols in target_groups() for t in cols]
 
 
+# Record-level measure that each threshold metric is tested against. The impact
+# threshold applies to overall compliance, as in the city status flags.
+THRESHOLD_MEASURES = (
+    ("environmental_impact_score", "overall_compliance"),
+    ("safeguard_compliance_rate", "safeguard_compliance"),
+    ("grievance_redress_rate", "grievance_redress_rate"),
+    ("community_consultation_score", "consultation_completion_rate"),
+)
+
+
 @dataclass(frozen=True)
 class ComplianceConfig:
     """Thresholds of the compliance roll-up.

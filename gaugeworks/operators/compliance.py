@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeworks.config import SCORES, ComplianceConfig
+from gaugeworks.config import SCORES, THRESHOLD_MEASURES, ComplianceConfig
 from gaugeworks.functions.compliance import month_floor
 
 CITY_SUMMARY_COLUMNS = (
@@ -252,3 +252,50 @@ def region_summary(records: DataFrame, upload_files: DataFrame, sites: DataFrame
         F.when(F.col("_tot") != 0, F.col("_red") / F.col("_tot") * 100.0).alias("grievance_redress_rate"),
         F.when(F.col("_plan") != 0, F.col("_held") / F.col("_plan") * 100.0).alias("consultation_rate"),
     )
+
+
+def threshold_breaches(records: DataFrame, thresholds: DataFrame,
+                       measures: tuple[tuple[str, str], ...] = THRESHOLD_MEASURES) -> DataFrame:
+    """Per city and threshold metric: records with a value, records strictly below the minimum, their share.
+
+    Every threshold in the table is applied at record level, each to its own
+    measure. The minimums are read on the driver: ``metric`` is unique in the
+    thresholds table, so at most ``len(measures)`` rows come back. All metrics
+    are counted in one grouped pass over the records (partial aggregation
+    before the shuffle), and the small per-city result is turned long.
+    A metric missing from the thresholds table is left out.
+    """
+    wanted = dict(measures)
+    mins = {r["metric"]: float(r["minimum"]) for r in
+            thresholds.where(F.col("metric").isin(*wanted)).select("metric", "minimum").collect()}
+    applied = [(m, wanted[m], mins[m]) for m, _ in measures if m in mins]
+    if not applied:
+        return records.sparkSession.createDataFrame(
+            [], "city string, metric string, minimum double, measured_records bigint, "
+                "below_records bigint, below_pct double")
+    aggs = []
+    for i, (_, col, t) in enumerate(applied):
+        aggs += [F.count(col).alias(f"n{i}"), F.count_if(F.col(col) < F.lit(t)).alias(f"b{i}")]
+    per_city = records.groupBy("city").agg(*aggs)
+    long = per_city.select("city", F.inline(F.array(*[
+        F.struct(F.lit(m).alias("metric"), F.lit(t).alias("minimum"),
+                 F.col(f"n{i}").alias("measured_records"), F.col(f"b{i}").alias("below_records"))
+        for i, (m, _, t) in enumerate(applied)])))
+    return long.withColumn("below_pct", F.when(F.col("measured_records") > 0,
+                                               F.col("below_records") / F.col("measured_records") * 100))
+
+
+def reporting_gaps(records: DataFrame) -> DataFrame:
+    """Calendar months with no dated record for a city, between its first and last dated month.
+
+    One grouped pass: per city, the set of months that have records and the
+    first and last of them. The set holds at most the months of the time span,
+    whatever the number of records, and its partial step merges map-side, so a
+    city with a large share of the rows sends one small set per partition
+    through the shuffle. A null city is a group of its own.
+    """
+    dated = records.where(F.col("date").isNotNull()).select("city", F.trunc("date", "month").alias("month"))
+    per_city = dated.groupBy("city").agg(F.collect_set("month").alias("_present"),
+                                         F.min("month").alias("_first"), F.max("month").alias("_last"))
+    calendar = F.sequence("_first", "_last", F.expr("INTERVAL 1 MONTH"))
+    return per_city.select("city", F.explode(F.array_except(calendar, F.col("_present"))).alias("month"))

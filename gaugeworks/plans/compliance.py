@@ -301,3 +301,13 @@ def late_arrival_report(spark: SparkSession, tables_dir: str, *, late_after_days
         "file_id", "site_code",
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("n_lines", "n_dated", "n_late")],
         F.col("max_delay_days").cast("int").alias("max_delay_days"))
+
+
+def threshold_breaches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per city and threshold metric, how many records fall strictly below the metric's minimum."""
+    return ops.threshold_breaches(records(spark, tables_dir), _thresholds(spark, tables_dir))
+
+
+def reporting_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Months without any dated record for a city, inside the span of its dated records."""
+    return ops.reporting_gaps(records(spark, tables_dir))

@@ -271,3 +271,25 @@ per_file AS (
 SELECT u.file_id, u.site_code, coalesce(p.n_lines, 0) AS n_lines, coalesce(p.n_dated, 0) AS n_dated,
        coalesce(p.n_late, 0) AS n_late, CAST(p.max_delay_days AS INTEGER) AS max_delay_days
 FROM upload_files u LEFT JOIN per_file p ON u.file_id = p.file_id"""
+
+THRESHOLD_BREACHES = RECORDS_CTE + """,
+measured AS (
+  SELECT city, 'environmental_impact_score' AS metric, overall_compliance AS v FROM records
+  UNION ALL SELECT city, 'safeguard_compliance_rate', safeguard_compliance FROM records
+  UNION ALL SELECT city, 'grievance_redress_rate', grievance_redress_rate FROM records
+  UNION ALL SELECT city, 'community_consultation_score', consultation_completion_rate FROM records
+)
+SELECT m.city, m.metric, t.minimum, count(m.v) AS measured_records,
+       count(*) FILTER (WHERE m.v < t.minimum) AS below_records,
+       CASE WHEN count(m.v) > 0 THEN (count(*) FILTER (WHERE m.v < t.minimum)) / count(m.v) * 100 END AS below_pct
+FROM measured m JOIN thresholds t ON m.metric = t.metric
+GROUP BY m.city, m.metric, t.minimum"""
+
+REPORTING_GAPS = RECORDS_CTE + """,
+months AS (SELECT DISTINCT city, CAST(date_trunc('month', date) AS DATE) AS month FROM records WHERE date IS NOT NULL),
+span AS (SELECT city, min(month) AS first_month, max(month) AS last_month FROM months GROUP BY city),
+calendar AS (
+  SELECT city, CAST(unnest(generate_series(first_month, last_month, INTERVAL 1 MONTH)) AS DATE) AS month FROM span
+)
+SELECT c.city, c.month FROM calendar c
+WHERE NOT EXISTS (SELECT 1 FROM months m WHERE m.city IS NOT DISTINCT FROM c.city AND m.month = c.month)"""
