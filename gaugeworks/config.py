@@ -126,5 +126,5 @@ class WaterQualityConfig:
     candidates: tuple[str, ...] = ("random_forest", "boosted_trees", "ridge")
     baseline_r2: float = -4.9856
     top_k: int = 10
-    max_parallel_fits: int = 16
+    max_parallel_fits: int = 24
     rows_per_partition: int = 500_000

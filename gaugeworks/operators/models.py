@@ -150,6 +150,27 @@ def training_rows(data: DataFrame, group: TargetGroup, scales: dict[str, TargetS
     return rows.select(FEATURES_COL, *[scaled_label(t, scales[t]).alias(label_col(t)) for t in group.targets])
 
 
+def interleaved_fits(jobs: list[tuple]) -> list[tuple]:
+    """Order fit jobs round-robin over candidate families, slowest family first in each round.
+
+    Boosting runs many short sequential jobs per fit and is bound by job
+    scheduling; the forest and ridge fits are bound by task work. Mixing the
+    families keeps both kinds in flight at once, and starting each round with
+    boosting keeps a long boosting run from being the last one left.
+    """
+    rank = {"boosted_trees": 0, "random_forest": 1}
+    queues: dict[str, list[tuple]] = {}
+    for j in jobs:
+        queues.setdefault(j[1], []).append(j)
+    families = sorted(queues, key=lambda c: rank.get(c, 2))
+    out: list[tuple] = []
+    while len(out) < len(jobs):
+        for c in families:
+            if queues[c]:
+                out.append(queues[c].pop(0))
+    return out
+
+
 def fit_groups(data: DataFrame, groups: list[TargetGroup], scales: dict[tuple[str, str], TargetScale],
                cfg: WaterQualityConfig, candidates: tuple[str, ...] | None = None) -> list[GroupModels]:
     """Fit every candidate for every target of every group, concurrently.
@@ -177,9 +198,7 @@ def fit_groups(data: DataFrame, groups: list[TargetGroup], scales: dict[tuple[st
             log.warning("fit of %s for %s/%s failed: %s", candidate, gm.group.name, target, exc)
             return gm, candidate, target, None, f"{type(exc).__name__}: {exc}"
 
-    jobs = [(gm, c, t) for gm in out for c in candidates for t in gm.group.targets]
-    # Slow fits first, so the pool is not left waiting on one long boosting run at the end.
-    jobs.sort(key=lambda j: {"boosted_trees": 0, "random_forest": 1}.get(j[1], 2))
+    jobs = interleaved_fits([(gm, c, t) for gm in out for c in candidates for t in gm.group.targets])
     try:
         with ThreadPoolExecutor(max_workers=max(1, cfg.max_parallel_fits)) as pool:
             for gm, cand, target, model, err in pool.map(lambda j: fit_one(*j), jobs):
