@@ -128,3 +128,4 @@ class WaterQualityConfig:
     top_k: int = 10
     max_parallel_fits: int = 24
     rows_per_partition: int = 500_000
+    score_rows_per_task: int = 2_000

@@ -78,6 +78,24 @@ def size_partitions(data: DataFrame, rows_per_partition: int) -> DataFrame:
     return data
 
 
+def scoring_layout(data: DataFrame, rows_per_task: int) -> DataFrame:
+    """The rows spread for scoring passes, which are compute-bound per row.
+
+    Fits run best on few partitions (each fit is many small jobs), but
+    scoring with every tree of every model is heavy per row. When the fit
+    layout has fewer partitions than the session has cores, the rows are
+    spread round-robin over up to that many partitions, at least
+    ``rows_per_task`` rows each. A layout that already fills the cores is
+    kept as it is, so large data is not shuffled again.
+    """
+    cores = data.sparkSession.sparkContext.defaultParallelism
+    have = data.rdd.getNumPartitions()
+    if have >= cores:
+        return data
+    want = min(cores, -(-data.count() // max(1, rows_per_task)))
+    return data.repartition(want) if want > have else data
+
+
 def target_scales(data: DataFrame, groups: list[TargetGroup]) -> dict[tuple[str, str], TargetScale]:
     """Mean, population deviation and row count of every target on its group's training rows.
 

@@ -206,6 +206,12 @@ class TrainedRun:
     results: list[mx.CandidateResult]
     winners: dict[str, mx.CandidateResult]
     cfg: WaterQualityConfig
+    score_data: DataFrame | None = None
+
+    @property
+    def scoring_rows(self) -> DataFrame:
+        """The kept rows in the layout used for scoring passes."""
+        return self.score_data if self.score_data is not None else self.data
 
     def winner_of(self) -> dict[str, str]:
         return {g: r.candidate for g, r in self.winners.items()}
@@ -253,7 +259,8 @@ def train(spark: SparkSession, tables_dir: str, cfg: WaterQualityConfig = DEFAUL
     fitted = mx.fit_groups(data, groups, scales, cfg)
     results = mx.validate_candidates(data, fitted)
     winners = mx.choose_winners(results)
-    run = TrainedRun(prep, data, fitted, results, winners, cfg)
+    run = TrainedRun(prep, data, fitted, results, winners, cfg,
+                     score_data=mx.scoring_layout(data, cfg.score_rows_per_task))
     with _RUNS_LOCK:
         _RUNS[_run_key(spark, tables_dir, cfg)] = run
     return run
@@ -268,7 +275,7 @@ def _scored_long(run: TrainedRun, candidate: str | None = None, groups: list[str
     else:
         fitted = [gm for gm in fitted if gm.ok(candidate)]
         choice = {gm.group.name: candidate for gm in fitted}
-    scored = mx.with_predictions(run.data, fitted, candidate_of=choice)
+    scored = mx.with_predictions(run.scoring_rows, fitted, candidate_of=choice)
     structs = [F.struct(F.lit(gm.group.name).alias("Target_Group"), F.lit(t).alias("target"),
                         F.lit(i).alias("target_position"),
                         F.col(mx.pred_col(choice[gm.group.name], t)).alias("predicted"),
