@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gaugeworks.llm import bpe, decontamination, exact_dedup, language_id, secret_scan
+from gaugeworks.llm import bpe, decontamination, exact_dedup, language_id, line_dedup, secret_scan
 from gaugeworks.llm.sequences import append_columns
 from gaugeworks.session import output_dir, table_path
 
@@ -90,3 +90,9 @@ def document_secrets(spark: SparkSession, tables: str) -> DataFrame:
     base = joined(F.filter("secrets", lambda s: s.kind.isin(strong)))
     return found.select("doc_id", *map(count, strong), F.sha2(base.cast("binary"), 256).alias("base_sha256"),
                         joined(F.col("secrets")).alias("spans"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Per document: its text without lines that nearly repeat an earlier line, and how many went."""
+    found = line_dedup.drop_repeated_lines(_read(spark, tables).select("doc_id", "text"))
+    return found.select("doc_id", "lines_removed", "text")
