@@ -18,7 +18,8 @@ from gaugeworks.llm.sequences import append_columns
 
 LEAF_CHARS = 1024
 """Unsplit text longer than this is encoded in parts that are then joined."""
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 1_000_000
+"""Distinct words whose encoding a Python process remembers, about 200 bytes each."""
 
 
 class Codec:
@@ -46,6 +47,7 @@ class Codec:
         self.added = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self._added_pattern = re.compile("(" + "|".join(map(re.escape, self.added)) + ")") if self.added else None
         self._known: dict[bytes, bytes] = {}
+        self._tokens = [self.whole.id_to_token(i) for i in range(self.whole.get_vocab_size())]
 
     def _part(self, text: str, closing: bool) -> tuple[list[int], list[int]]:
         """Token ids and the end of each token in ``text``."""
@@ -107,6 +109,9 @@ class Codec:
         return np.frombuffer(b"".join(ids), "<u4"), np.cumsum([0, *(len(x) // 4 for x in ids)])
 
     def decode(self, ids: np.ndarray, first: np.ndarray) -> list[str]:
+        if self.whole.decoder is None:  # tokens are then joined by spaces
+            tokens = list(map(self._tokens.__getitem__, ids.tolist()))
+            return [" ".join(tokens[a:b]) for a, b in zip(first, first[1:])]
         return [self.whole.decode(ids[a:b].tolist(), skip_special_tokens=False) for a, b in zip(first, first[1:])]
 
 

@@ -7,8 +7,12 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Else every partition's store reserves megabytes for its logs.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 SALTS = 16
@@ -32,14 +36,16 @@ def seen_digests(stream: DataFrame, folder: str, digest: Callable[[Column], Colu
                             F.struct("id", F.col("_metadata.file_path").alias("file"),
                                      F.col("_metadata.row_index").alias("row")).alias("seen"))
               .groupBy("digest").agg(F.max("seen").alias("seen"), F.count("*").alias("copies")))
-    out, before = f"{folder}/states", spark.conf.get(STATE_STORE, None)
-    spark.conf.set(STATE_STORE, ROCKSDB)
+    out, before = f"{folder}/states", {key: spark.conf.get(key, None) for key in STATE_SETTINGS}
+    for key, value in STATE_SETTINGS.items():
+        spark.conf.set(key, value)
     try:
         query = (states.writeStream.outputMode("update").trigger(availableNow=True)
                  .option("checkpointLocation", f"{folder}/progress")
                  .foreachBatch(lambda batch, n: batch.write.mode("overwrite").parquet(f"{out}/batch={n}")).start())
     finally:
-        spark.conf.unset(STATE_STORE) if before is None else spark.conf.set(STATE_STORE, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     query.awaitTermination()
     batches = spark.read.schema("digest binary, seen struct<id:bigint,file:string,row:bigint>, copies bigint, batch int")
     latest = batches.parquet(out).groupBy("digest").agg(F.max_by(F.struct("seen", "copies"), "batch").alias("s"))

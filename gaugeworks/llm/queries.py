@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gaugeworks.llm import bpe, decontamination, exact_dedup, language_id, line_dedup, secret_scan
+from gaugeworks.llm import bpe, decontamination, exact_dedup, jaccard_join, language_id, line_dedup, secret_scan
 from gaugeworks.llm.sequences import append_columns
 from gaugeworks.session import output_dir, table_path
 
@@ -96,3 +96,8 @@ def documents_without_repeated_lines(spark: SparkSession, tables: str) -> DataFr
     """Per document: its text without lines that nearly repeat an earlier line, and how many went."""
     found = line_dedup.drop_repeated_lines(_read(spark, tables).select("doc_id", "text"))
     return found.select("doc_id", "lines_removed", "text")
+
+
+def similar_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Per document: size of its set of five-word sequences, and the group of near copies that it belongs to."""
+    return jaccard_join.similar_groups(_read(spark, tables).select("doc_id", "text"))
