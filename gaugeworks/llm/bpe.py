@@ -115,8 +115,10 @@ class Codec:
         return [self.whole.decode(ids[a:b].tolist(), skip_special_tokens=False) for a, b in zip(first, first[1:])]
 
 
-codec = lru_cache(maxsize=2)(Codec)
-"""One codec for each file in a Python process."""
+@lru_cache(maxsize=2)
+def codec(path: str) -> Codec:
+    """The codec of a tokenizer file, made once in each Python process."""
+    return Codec(path)
 
 
 def encode(docs: DataFrame, tokenizer_file: str, text: str = "text", keep_text: bool = True) -> DataFrame:
