@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gaugeworks.llm import bpe, decontamination, exact_dedup, jaccard_join, language_id, line_dedup, secret_scan
+from gaugeworks.llm import bpe, decontamination, exact_dedup, jaccard_join, language_id, line_dedup, secret_scan, substring_dedup, suffix_dedup
 from gaugeworks.llm.sequences import append_columns
 from gaugeworks.session import output_dir, table_path
 
@@ -101,3 +101,15 @@ def documents_without_repeated_lines(spark: SparkSession, tables: str) -> DataFr
 def similar_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Per document: size of its set of five-word sequences, and the group of near copies that it belongs to."""
     return jaccard_join.similar_groups(_read(spark, tables).select("doc_id", "text"))
+
+
+def documents_without_repeated_bytes(spark: SparkSession, tables: str) -> DataFrame:
+    """Per document: bytes in strings of 400 bytes that occur elsewhere too, and a digest of the others."""
+    found = suffix_dedup.drop_repeated_bytes(_read(spark, tables).select("doc_id", "text"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """Per document: words in passages of 20 words that occur earlier too, and a digest of the others."""
+    found = substring_dedup.drop_repeated_passages(_read(spark, tables).select("doc_id", "text"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
