@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gaugeworks.llm import bpe, decontamination, exact_dedup, jaccard_join, language_id, line_dedup, secret_scan, substring_dedup, suffix_dedup
+from gaugeworks.llm import bpe, decontamination, exact_dedup, jaccard_join, language_id, line_dedup, quality, secret_scan, substring_dedup, suffix_dedup
 from gaugeworks.llm.sequences import append_columns
 from gaugeworks.session import output_dir, table_path
 
@@ -113,3 +113,11 @@ def documents_without_repeated_passages(spark: SparkSession, tables: str) -> Dat
     """Per document: words in passages of 20 words that occur earlier too, and a digest of the others."""
     found = substring_dedup.drop_repeated_passages(_read(spark, tables).select("doc_id", "text"))
     return found.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def document_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """Per document: the probability that it is of good quality, and whether it is more likely good than not."""
+    docs = _read(spark, tables)
+    classifier = quality.fit(docs, _read(spark, tables, "labels"), "quality")
+    found = quality.score(docs, classifier, keep_text=False)
+    return found.select("doc_id", "text_margin", "metadata_margin", "quality_score", (F.col("quality_score") >= 0.5).alias("kept"))
