@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,9 +17,15 @@ from gaugeworks.llm.sequences import LOWER_ASCII, NOT_SPACE, RunHashes, Texts, l
 
 GRAM_WORDS = 5
 PERCENT = 75
-BLOCKS = 28
-"""Pairs of least n-grams, each a block of documents to compare. Two sets at 75 % similarity
-agree in none of them with a chance of (1 - 0.75 ** 2) ** 28, one in ten billion."""
+BLOCK_GRAMS = 4
+BLOCKS = 61
+"""Each block holds the documents that agree in ``BLOCK_GRAMS`` least n-grams. Two sets at 75 %
+similarity meet in none with a chance of (1 - 0.75 ** 4) ** 61, one in ten billion; a passage
+that makes up a third of two documents brings them together in one block of eighty."""
+SKETCH_BITS = BLOCK_GRAMS * BLOCKS
+SKETCH_APART = 72
+"""One bit of each least n-gram makes a sketch. Two sets at 75 % similarity differ in 31 of the 244 bits
+on average, and in more than ``SKETCH_APART`` with a chance of one in ten billion."""
 COLUMN_BLOCKS = 4
 
 
@@ -43,9 +50,10 @@ def gram_sets(column: pa.Array, gram: int) -> tuple[np.ndarray, np.ndarray]:
     return grams, np.searchsorted(text, np.arange(len(column) + 1))
 
 
-def _signatures(docs: DataFrame, gram: int) -> DataFrame:
-    """Per document: size of its set, ``node`` that equal sets share, and the keys of the blocks it belongs to."""
-    salts = mix(np.arange(1, 2 * BLOCKS + 1, dtype=np.uint64)) | np.uint64(1)
+def _signatures(docs: DataFrame, gram: int, blocks: int) -> DataFrame:
+    """Per document: size of its set, ``node`` that equal sets share, and the keys of the first ``blocks`` blocks it is in."""
+    salts = mix(np.arange(1, BLOCK_GRAMS * blocks + 2, dtype=np.uint64)) | np.uint64(1)
+    narrow = (salts >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (part for batch in batches for part in slices(batch, 2)):
@@ -53,17 +61,23 @@ def _signatures(docs: DataFrame, gram: int) -> DataFrame:
             some = np.flatnonzero(np.diff(first))
             sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(grams ^ salts[0]))])
             node = mix(sums[first[1:]] - sums[first[:-1]] + np.diff(first).astype(np.uint64))
-            least = np.zeros((2 * BLOCKS, len(some)), np.uint64)
-            for j, salt in enumerate(salts if len(some) else []):
-                least[j] = np.minimum.reduceat((grams ^ (salt >> np.uint64(7))) * salt, first[some])
-            keys = mix(least[::2] + mix(least[1::2]) + np.arange(BLOCKS, dtype=np.uint64)[:, None]).T
-            at = np.searchsorted(some, np.arange(part.num_rows + 1)) * BLOCKS
+            short = (mix(grams) >> np.uint64(32)).astype(np.uint32)
+            keys = np.zeros((blocks, len(some)), np.uint64)
+            sketch = np.zeros((-(-SKETCH_BITS // 64), len(some)), np.uint64)
+            for j in range(BLOCK_GRAMS * blocks if len(some) else 0):
+                least = np.minimum.reduceat((short ^ narrow[-1 - j]) * narrow[j], first[some])
+                sketch[j // 64] |= (mix(least.astype(np.uint64)) & np.uint64(1)) << np.uint64(j % 64)
+                keys[j // BLOCK_GRAMS] = mix(keys[j // BLOCK_GRAMS] + least + salts[j])
+            keys = keys.T
+            at = np.searchsorted(some, np.arange(part.num_rows + 1)) * blocks
             yield pa.RecordBatch.from_arrays(
                 [part.column(0), part.column(1), pa.array(np.diff(first), pa.int64()), pa.array(node.view(np.int64)),
-                 list_array(at, keys.ravel().view(np.int64), pa.int64())], ["id", "doc", "n", "node", "keys"])
+                 list_array(at, keys.ravel().view(np.int64), pa.int64()),
+                 list_array(np.searchsorted(some, np.arange(part.num_rows + 1)) * len(sketch), sketch.T.ravel().view(np.int64), pa.int64())],
+                ["id", "doc", "n", "node", "keys", "sketch"])
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(run, f"id {kind}, doc bigint, n bigint, node bigint, keys array<bigint>")
+    return docs.mapInArrow(run, f"id {kind}, doc bigint, n bigint, node bigint, keys array<bigint>, sketch array<bigint>")
 
 
 def _sets(docs: DataFrame, gram: int) -> DataFrame:
@@ -93,15 +107,21 @@ def shared_enough(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return shared >= need
 
 
+def _near(a: str, b: str) -> Column:
+    """Whether two sketches are so close that their sets can be similar enough."""
+    apart = [F.bit_count(F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i)))) for i in range(-(-SKETCH_BITS // 64))]
+    return reduce(Column.__add__, apart) <= SKETCH_APART
+
+
 def _grouped(docs: DataFrame, text: str, key: str, gram: int, percent: int) -> DataFrame:
     """Per row: ``id``, ``doc`` (a hash of key and text), ``n`` and ``first``, the id and doc that stand for its group."""
     slim = docs.select(F.col(key).alias("id"), F.xxhash64(F.col(key), F.col(text)).alias("doc"), F.col(text).alias("text"))
-    signed = _signatures(slim, gram)
-    nodes = (signed.where("n > 0").groupBy("node")
-             .agg(F.min(F.struct("id", "doc", "keys")).alias("of"), F.max("n").alias("n")).checkpoint())
+    nodes = (_signatures(slim, gram, BLOCKS).where("n > 0").groupBy("node")
+             .agg(F.min(F.struct("id", "doc", "keys", "sketch")).alias("of"), F.max("n").alias("n")).checkpoint())
     blocks = nodes.select(F.explode("of.keys").alias("block"), "node", "n")
     crowded = blocks.groupBy("block").agg(F.min("node").alias("lead"), F.max("node").alias("last")).where("lead != last")
-    members = blocks.join(crowded.select("block", "lead"), "block").checkpoint()
+    sketches = nodes.select("node", F.col("of.sketch").alias("sketch"))
+    members = blocks.join(crowded.select("block", "lead"), "block").join(sketches, "node").checkpoint()
     wanted = nodes.select("node", "of.doc").join(members.select("node").distinct(), "node")
     sets = _sets(slim.select("doc", "text").join(wanted, "doc"), gram).dropDuplicates(["node"]).checkpoint()
 
@@ -114,13 +134,14 @@ def _grouped(docs: DataFrame, text: str, key: str, gram: int, percent: int) -> D
         side = lambda name: sets.select(F.col("node").alias(name), F.col("grams").alias(f"grams_{name}"))
         return pairs.join(side("a"), "a").join(side("b"), "b").where(similar("grams_a", "grams_b")).select("a", "b").checkpoint()
 
-    links = linked(members.where("node != lead").select(F.col("lead").alias("a"), F.col("node").alias("b")).distinct())
+    led = members.where("node != lead").join(sketches.select(F.col("node").alias("lead"), F.col("sketch").alias("sketch_b")), "lead")
+    links = linked(led.where(_near("sketch", "sketch_b")).select(F.col("lead").alias("a"), F.col("node").alias("b")).distinct())
     labels = components(links)
-    apart = members.join(labels, "node", "left").select("block", "node", "n", F.coalesce("label", "node").alias("label"))
+    apart = members.join(labels, "node", "left").select("block", "node", "n", "sketch", F.coalesce("label", "node").alias("label"))
     mixed = apart.groupBy("block").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x != y").select("block")
     apart = apart.join(mixed, "block", "left_semi")
-    other = apart.select("block", *(F.col(c).alias(f"{c}_b") for c in ("node", "n", "label")))
-    rest = (apart.join(other, "block").where("label < label_b")
+    other = apart.select("block", *(F.col(c).alias(f"{c}_b") for c in ("node", "n", "sketch", "label")))
+    rest = (apart.join(other, "block").where((F.col("label") < F.col("label_b")) & _near("sketch", "sketch_b"))
             .where(F.least("n", "n_b") * 100 >= F.greatest("n", "n_b") * percent)
             .select(F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b")).distinct())
     more = linked(rest)
@@ -129,7 +150,7 @@ def _grouped(docs: DataFrame, text: str, key: str, gram: int, percent: int) -> D
     grouped = nodes.select("node", F.struct("of.id", "of.doc").alias("of")).join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     first = grouped.groupBy("label").agg(F.min("of").alias("first"))
     whole = grouped.select("node", "label").join(first, "label").select("node", "first")
-    return (signed.select("id", "doc", "n", F.when(F.col("n") > 0, F.col("node")).alias("node")).join(whole, "node", "left")
+    return (_signatures(slim, gram, 0).select("id", "doc", "n", F.when(F.col("n") > 0, F.col("node")).alias("node")).join(whole, "node", "left")
             .select("id", "doc", "n", F.when(F.col("n") > 0, F.col("first")).otherwise(F.struct("id", "doc")).alias("first")))
 
 
@@ -143,7 +164,7 @@ def similar_groups(docs: DataFrame, text: str = "text", key: str = "doc_id", gra
     set and stand alone.
 
     Equal sets count as one node, however many documents have them. Blocks are
-    the documents that share two least n-grams. In each, all nodes are first
+    the documents that agree in some least n-grams. In each, all nodes are first
     compared with one of them. That joins most near copies, so that afterwards
     only nodes of a block that are still apart are compared with each other.
     """
