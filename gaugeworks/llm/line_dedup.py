@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -93,9 +94,31 @@ def segment_keys(hashes: RunHashes, start: np.ndarray, length: np.ndarray, dista
     return np.stack(own, axis=1), np.stack(sought, axis=1)
 
 
+def shapes(points: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """Eight signed character counts of each line, a byte each.
+
+    Every character counts for or against in each of them, so an edit moves a
+    count by two at most.
+    """
+    bits = mix(points.astype(np.uint64) + np.uint64(77))
+    packed = np.zeros(len(start), np.uint64)
+    for i in range(8):
+        sign = ((bits >> np.uint64(8 * i)) & np.uint64(1)).astype(np.int64) * 2 - 1
+        sums = np.concatenate([[0], np.cumsum(sign)])
+        packed |= ((sums[start + length] - sums[start]) & 255).astype(np.uint64) << np.uint64(8 * i)
+    return packed
+
+
+def _alike(a: str, b: str, distance: int) -> Column:
+    """Whether two shapes are so close that their lines can be within ``distance`` edits."""
+    byte = lambda name, i: F.shiftrightunsigned(name, 8 * i).bitwiseAND(255)
+    close = [(byte(a, i) - byte(b, i) + 2 * distance).bitwiseAND(255) <= 4 * distance for i in range(8)]
+    return reduce(Column.__and__, close)
+
+
 def _lines(docs: DataFrame, distance: int | None) -> DataFrame:
     """Every line that is not blank: a hash ``line`` of it, its document and number; with ``distance`` also its keys."""
-    keyed = ", own array<bigint>, sought array<bigint>" if distance is not None else ""
+    keyed = ", shape bigint, own array<bigint>, sought array<bigint>" if distance is not None else ""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole, 2)):
@@ -115,10 +138,11 @@ def _lines(docs: DataFrame, distance: int | None) -> DataFrame:
             if distance is not None:
                 near = length >= max(SHORTEST, 2 * distance)
                 first = np.concatenate([[0], np.cumsum(near)])
+                columns.append(shapes(points, start, length).view(np.int64))
                 for keys in segment_keys(hashes, start[near], length[near], distance):
                     columns.append(list_array(first * keys.shape[1], keys.ravel().view(np.int64), pa.int64()))
             yield pa.RecordBatch.from_arrays([pa.array(c) if isinstance(c, np.ndarray) else c for c in columns],
-                                             ["line", "id", "doc", "number", "own", "sought"][: len(columns)])
+                                             ["line", "id", "doc", "number", "shape", "own", "sought"][: len(columns)])
 
     return docs.mapInArrow(run, f"line bigint, id {docs.schema['id'].dataType.simpleString()}, doc bigint, number int{keyed}")
 
@@ -151,17 +175,19 @@ def drop_repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id"
     ``lines_removed`` gives way.
 
     Equal lines are combined before anything is compared. Lines that share a
-    segment are candidates; the edit distance decides.
+    segment and have nearly the same characters are candidates; the edit
+    distance decides.
     """
     doc = F.xxhash64(F.col(key), F.col(text))
     slim = docs.select(F.col(key).alias("id"), doc.alias("doc"), F.col(text).alias("text"))
     texts = slim.select("doc", "text")
     place = F.struct("id", "doc", "number")
-    first = _lines(slim, distance).groupBy("line").agg(F.min(F.struct("id", "doc", "number", "own", "sought")).alias("at"))
+    first = _lines(slim, distance).groupBy("line").agg(F.min(F.struct("id", "doc", "number", "shape", "own", "sought")).alias("at"))
 
-    own = first.select(F.explode("at.own").alias("segment"), F.col("line").alias("a"))
-    sought = first.select(F.explode("at.sought").alias("segment"), F.col("line").alias("b"))
-    pairs = own.join(sought, "segment").where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    own = first.select(F.explode("at.own").alias("segment"), F.col("line").alias("a"), F.col("at.shape").alias("shape_a"))
+    sought = first.select(F.explode("at.sought").alias("segment"), F.col("line").alias("b"), F.col("at.shape").alias("shape_b"))
+    alike = (F.col("a") != F.col("b")) & _alike("shape_a", "shape_b", distance)
+    pairs = own.join(sought, "segment").where(alike).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     pairs = pairs.checkpoint()
 
     known = _lines(slim, None).groupBy("line").agg(F.min(place).alias("at"))
