@@ -21,7 +21,7 @@ from gaugeworks.llm.sequences import RunHashes, minimum_positions, mix, run_star
 
 SHARD_ITEMS = 1 << 20
 """Items, bytes or words, that a shard holds on average."""
-CROWD = 200
+CROWD = 50
 """Different runs with one anchor from which on their windows are compared singly, dealt by content."""
 
 

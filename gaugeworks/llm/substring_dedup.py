@@ -98,7 +98,7 @@ def drop_repeated_passages(docs: DataFrame, text: str = "text", key: str = "doc_
     """
     doc = F.xxhash64(F.col(key), F.col(text))
     slim = docs.select(F.col(key).alias("id"), doc.alias("doc"), F.col(text).alias("text"))
-    kind = Windows(_words, length, max(1, length * 2 // 5))
+    kind = Windows(_words, length, max(1, length // 4))
     spans = repeated_windows(slim, kind, lambda runs: windows_seen_before(runs, length), keep_first=True)
 
     def run(batches):

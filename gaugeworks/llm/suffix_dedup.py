@@ -117,7 +117,7 @@ def drop_repeated_bytes(docs: DataFrame, text: str = "text", key: str = "doc_id"
     """
     doc = F.xxhash64(F.col(key), F.col(text))
     slim = docs.select(F.col(key).alias("id"), doc.alias("doc"), F.col(text).alias("text"))
-    kind = Windows(_bytes, length, length // 2)
+    kind = Windows(_bytes, length, length // 4)
     spans = repeated_windows(slim, kind, lambda runs: windows_in_common(runs, length), keep_first=False)
 
     def run(batches):
