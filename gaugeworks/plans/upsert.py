@@ -36,20 +36,13 @@ BUCKET_COL = "path_bucket"
 
 # Version of the target table's layout; part of the default target location, so a
 # changed layout starts a new table instead of resuming an old one.
-TARGET_LAYOUT = "records-v1"
+TARGET_LAYOUT = "records-v2"
 
 
 def _bucket(path: F.Column, buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(path), F.lit(buckets)).cast("int")
 
 
-def _committed(spark: SparkSession, log_path: str) -> set[str]:
-    try:
-        return {r["batch"] for r in spark.read.parquet(log_path).select("batch").distinct().collect()}
-    except AnalysisException:
-        return set()
-
-
 def _read_target(spark: SparkSession, target: str) -> DataFrame | None:
     try:
         return spark.read.parquet(target)
@@ -57,10 +50,14 @@ def _read_target(spark: SparkSession, target: str) -> DataFrame | None:
         return None
 
 
-def batch_lines(rows: DataFrame, batch_files: DataFrame, sites: DataFrame, buckets: int) -> DataFrame:
-    """Typed records of the lines of a batch's files; within a batch the latest upload of a path wins."""
+def latest_uploads(files: DataFrame) -> DataFrame:
+    """The upload that counts for each path: the latest, and of those at one time the one with the largest id."""
     w = Window.partitionBy("file_path").orderBy(F.col("uploaded_at").desc(), F.col("file_id").desc())
-    latest = batch_files.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
+    return files.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
+
+
+def file_lines(rows: DataFrame, latest: DataFrame, sites: DataFrame, buckets: int) -> DataFrame:
+    """Typed records of the lines of the given uploads, one for each path."""
     manifest = uploads.upload_manifest(latest, sites)
     lines = uploads.delivered_lines(rows, manifest).select("row_id", "file_id", "city", *uploads.TEXT_FIELDS).distinct()
     recs = uploads.typed_columns(lines)
@@ -71,37 +68,44 @@ def batch_lines(rows: DataFrame, batch_files: DataFrame, sites: DataFrame, bucke
 def apply_uploads(spark: SparkSession, compliance_rows: DataFrame, upload_files: DataFrame, sites: DataFrame,
                   target: str, *, period: str = "year", buckets: int = 64, replay: bool = False,
                   batches_per_pass: int | None = None) -> DataFrame:
-    """Apply every upload batch not yet committed to ``target`` and return the target table.
-
-    ``period`` is the unit of upload time that forms a batch (any
-    ``date_trunc`` unit). The batch keys are the distinct periods, a short list
-    bounded by the time span. ``replay`` re-applies committed batches too.
-    Pending batches are applied in order, ``batches_per_pass`` at a time (all
-    of them in one pass when ``None``); each pass commits its batch keys
-    together once its buckets are written.
+    """Apply every upload not yet committed to ``target`` and return the target table.
+
+    Uploads are committed by ``file_id``, so one that comes late counts whatever
+    its date. For every path with a new upload, the rows of the path's latest
+    upload in the whole manifest replace what is stored; applying an upload
+    again, or after a stop, therefore gives the same table. ``replay`` applies
+    all uploads anew.
+
+    Pending uploads are applied in batches of one ``period`` of upload time (any
+    ``date_trunc`` unit), ``batches_per_pass`` at a time, or all in one pass
+    when ``None``.
     """
     log_path = f"{target}_commits"
-    done = set() if replay else _committed(spark, log_path)
-    keyed = upload_files.withColumn("_batch", F.date_format(F.date_trunc(period, "uploaded_at"), "yyyy-MM-dd HH:mm:ss"))
+    done = None if replay else _read_target(spark, log_path)
+    pending = upload_files if done is None else upload_files.join(done.select("file_id").distinct(), "file_id", "left_anti")
+    keyed = pending.withColumn("_batch", F.date_format(F.date_trunc(period, "uploaded_at"), "yyyy-MM-dd HH:mm:ss"))
     batches = [r["_batch"] for r in keyed.select("_batch").distinct().orderBy("_batch").collect()]
-    pending = [b for b in batches if b not in done]
-    step = max(1, batches_per_pass or len(pending) or 1)
-    for i in range(0, len(pending), step):
-        chunk = pending[i:i + step]
-        files = keyed.where(F.col("_batch").isin(*chunk)).drop("_batch")
-        new = batch_lines(compliance_rows, files, sites, buckets)
+    latest = latest_uploads(upload_files)
+    step = max(1, batches_per_pass or len(batches) or 1)
+    for i in range(0, len(batches), step):
+        files = keyed.where(F.coalesce("_batch", F.lit("")).isin(*(b or "" for b in batches[i:i + step]))).drop("_batch")
+        paths = files.select("file_path").distinct()
+        new = file_lines(compliance_rows, latest.join(paths, "file_path", "left_semi"), sites, buckets)
         existing = _read_target(spark, target)
         if existing is not None:
             # At most ``buckets`` rows: a proven bound.
-            touched = files.select(_bucket(F.col("file_path"), buckets).alias(BUCKET_COL)).distinct()
+            touched = paths.select(_bucket(F.col("file_path"), buckets).alias(BUCKET_COL)).distinct()
             kept = (existing.join(F.broadcast(touched), BUCKET_COL, "left_semi")
-                    .join(bounded_broadcast(files.select("file_path").distinct()), "file_path", "left_anti"))
+                    .join(bounded_broadcast(paths), "file_path", "left_anti"))
             new = kept.unionByName(new)
         content = new.checkpoint(eager=True)
         (content.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BUCKET_COL).parquet(target))
-        spark.createDataFrame([(b,) for b in chunk], "batch string").write.mode("append").parquet(log_path)
-    return spark.read.parquet(target).select(*uploads.RECORD_COLUMNS)
+        files.select("file_id").write.mode("append").parquet(log_path)
+    # A bucket that a re-upload without lines has emptied keeps its files; its rows no longer count.
+    current = latest.select("file_path", F.col("file_id").alias("_current"))
+    return (spark.read.parquet(target).join(bounded_broadcast(current), "file_path", "left")
+            .where(F.coalesce(F.col("file_id") == F.col("_current"), F.lit(True))).select(*uploads.RECORD_COLUMNS))
 
 
 def compliance_upsert(spark: SparkSession, tables_dir: str, *, target: str | None = None,

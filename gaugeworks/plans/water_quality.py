@@ -224,8 +224,18 @@ _RUNS: dict[tuple, TrainedRun] = {}
 _RUNS_LOCK = threading.Lock()
 
 
+def _fingerprint(spark: SparkSession, tables_dir: str) -> tuple:
+    """Row counts and summed row hashes of the input tables, which change with any row."""
+    found = []
+    for name in ("observations", "met_annual", "soil_annual"):
+        table = read_table(spark, tables_dir, name, required=name == "observations")
+        if table is not None:
+            found.append(tuple(table.agg(F.count("*"), F.sum(F.xxhash64(*table.columns).cast("decimal(38,0)"))).first()))
+    return tuple(found)
+
+
 def _run_key(spark: SparkSession, tables_dir: str, cfg: WaterQualityConfig) -> tuple:
-    return (spark.sparkContext.applicationId, tables_dir, cfg)
+    return (spark.sparkContext.applicationId, tables_dir, _fingerprint(spark, tables_dir), cfg)
 
 
 def _known_run(spark: SparkSession, tables_dir: str, cfg: WaterQualityConfig) -> TrainedRun | None:
@@ -249,7 +259,9 @@ def train(spark: SparkSession, tables_dir: str, cfg: WaterQualityConfig = DEFAUL
     every fit and every scoring pass reads them instead of recomputing the
     feature pipeline, and a lost executor does not replay it.
     """
-    known = _known_run(spark, tables_dir, cfg)
+    key = _run_key(spark, tables_dir, cfg)
+    with _RUNS_LOCK:
+        known = _RUNS.get(key)
     if known is not None:
         return known
     prep = prepare(spark, tables_dir, cfg)
@@ -262,7 +274,7 @@ def train(spark: SparkSession, tables_dir: str, cfg: WaterQualityConfig = DEFAUL
     run = TrainedRun(prep, data, fitted, results, winners, cfg,
                      score_data=mx.scoring_layout(data, cfg.score_rows_per_task))
     with _RUNS_LOCK:
-        _RUNS[_run_key(spark, tables_dir, cfg)] = run
+        _RUNS[key] = run
     return run
 
 

@@ -9,6 +9,8 @@ column names; fields are then picked by name.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +29,14 @@ def inferred_csv_scan(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.options(**CSV_READ_OPTIONS).option("inferSchema", "true").csv(path)
 
 
+_SCHEME = "^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
+
+
+def _plain_path(uri: F.Column) -> F.Column:
+    """The path in a file's URI, without scheme and host, with its encoded characters restored."""
+    return F.regexp_replace(F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))), _SCHEME, "")
+
+
 def tagged_upload_scan(spark: SparkSession, manifest: DataFrame, fields: tuple[str, ...],
                        base_path: str) -> DataFrame:
     """Read uploaded CSV files by their own header layouts and tag each line with its site label.
@@ -42,12 +52,12 @@ def tagged_upload_scan(spark: SparkSession, manifest: DataFrame, fields: tuple[s
     and doubled quotes, not line breaks.
     """
     layouts = [r["header_line"] for r in manifest.select("header_line").distinct().collect()]
-    prefix = base_path.rstrip("/") + "/"
+    prefix = re.sub(_SCHEME, "", base_path.rstrip("/")) + "/"
     paths = manifest.select(F.concat(F.lit(prefix), F.col("file_path")).alias("_path"), "file_id",
                             F.col("city_label").alias("city"), "header_line")
     text = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv").text(base_path)
             .select(F.regexp_replace(F.col("value"), "\r$", "").alias("value"),
-                    F.regexp_replace(F.col("_metadata.file_path"), "^file:(//)?", "").alias("_path")))
+                    _plain_path(F.col("_metadata.file_path")).alias("_path")))
     lines = text.join(bounded_broadcast(paths), "_path").where(F.col("value") != F.col("header_line"))
     csv_opts = {"escape": '"', "quote": '"'}
     parsed = {}

@@ -10,7 +10,8 @@ from __future__ import annotations
 import logging
 import warnings
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,7 +35,7 @@ def read_source(spark: SparkSession, path: str, *, required: bool = True, fmt: s
         df = spark.read.format(fmt).options(**options).load(path)
         _ = df.schema
         return df
-    except AnalysisException as exc:
+    except (PySparkException, Py4JJavaError) as exc:
         if required:
             raise MissingSourceError(f"required source {path!r} cannot be read: {exc}") from exc
         msg = f"optional source {path!r} skipped: {exc.getMessage() if hasattr(exc, 'getMessage') else exc}"

@@ -69,7 +69,9 @@ def _cell_value(c: ElementTree.Element, strings: list[str]) -> tuple[object, str
         return strings[int(v.text)], "s"
     if t == "b":
         return v.text == "1", "b"
-    if t in ("str", "e"):
+    if t == "e":  # an error such as #DIV/0! has no value
+        return None, "n"
+    if t == "str":
         return v.text, "s"
     return float(v.text), "n"
 
@@ -79,17 +81,17 @@ def decode_first_sheet(content: bytes) -> tuple[list[str], list[tuple[int, dict[
     with zipfile.ZipFile(io.BytesIO(content)) as z:
         strings = _shared_strings(z)
         sheet = ElementTree.fromstring(z.read(_first_sheet_path(z)))
-    rows = []
+    rows, number = [], 0
     for r in sheet.iterfind("m:sheetData/m:row", _NS):
-        cells = {}
+        cells, column = {}, -1
         for c in r.findall("m:c", _NS):
             m = _CELL_REF.match(c.get("r", ""))
-            if not m:
-                continue
+            column = _column_index(m.group(1)) if m else column + 1  # without a reference, cells follow each other
             val, kind = _cell_value(c, strings)
             if val is not None:
-                cells[_column_index(m.group(1))] = (val, kind)
-        rows.append((int(r.get("r")), cells))
+                cells[column] = (val, kind)
+        number = int(r.get("r", number + 1))
+        rows.append((number, cells))
     if not rows:
         return [], []
     header_cells = rows[0][1]

@@ -1,7 +1,9 @@
 """Round trips of the sinks, run-scoped overwrite, global positions and the upload upsert."""
 
 import os
+from datetime import timedelta
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -60,7 +62,6 @@ def test_run_scoped_sink_replaces_only_its_run(spark, tmp_path):
 
 
 def test_missing_required_source_fails_and_optional_is_skipped(spark, tmp_path):
-    import pytest
     with pytest.raises(MissingSourceError):
         read_table(spark, str(tmp_path), "nowhere")
     with pytest.warns(UserWarning):
@@ -110,3 +111,44 @@ def test_upsert_resumes_after_a_stop(spark, tmp_path):
     assert got.exceptAll(expect).count() == 0 and expect.exceptAll(got).count() == 0
     commits = spark.read.parquet(f"{target}_commits")
     assert commits.count() == commits.distinct().count()
+
+
+def test_empty_rerun_leaves_the_run_without_rows(spark, tmp_path):
+    path = str(tmp_path / "runs")
+    write_run_scoped(spark.range(3), path, "r1")
+    write_run_scoped(spark.range(5), path, "r2")
+    write_run_scoped(spark.range(0), path, "r1")
+    assert {r.run_id: r["count"] for r in spark.read.parquet(path).groupBy("run_id").count().collect()} == {"r2": 5}
+
+
+def test_unreadable_optional_table_is_skipped(spark, tmp_path):
+    (tmp_path / "side.parquet").write_bytes(b"not a table")  # made up for the test
+    with pytest.warns(UserWarning):
+        assert read_table(spark, str(tmp_path), "side", required=False) is None
+
+
+def test_upload_files_with_blanks_in_their_names(spark, tmp_path):
+    folder = tmp_path / "uploads"
+    folder.mkdir()
+    (folder / "north side é.csv").write_text("date,city\n2024-01-01,a\n")
+    manifest = spark.createDataFrame([(1, "uploads/north side é.csv", "date,city", "north")],
+                                     "file_id bigint, file_path string, header_line string, city_label string")
+    for base in (str(tmp_path), f"file://{tmp_path}"):
+        assert [tuple(r) for r in csvfiles.tagged_upload_scan(spark, manifest, ("date",), base).collect()] == [(1, "north", "2024-01-01")]
+
+
+def test_later_upload_of_a_committed_year_is_applied(spark, tmp_path):
+    t = tables(spark)
+    files = t["upload_files"].orderBy("file_id").collect()
+    schema = t["upload_files"].schema
+    target = str(tmp_path / "records")
+    apply = lambda some: upsert.apply_uploads(spark, t["compliance_rows"], spark.createDataFrame(some, schema), t["sites"], target)
+    apply(files[:1])
+    whole = sorted(r.row_id for r in apply(files).collect())
+    fresh = upsert.apply_uploads(spark, t["compliance_rows"], t["upload_files"], t["sites"], str(tmp_path / "fresh"))
+    assert whole == sorted(r.row_id for r in fresh.collect()) and len(whole) > 1
+    empty = {**files[0].asDict(), "file_id": 10_000, "uploaded_at": max(f.uploaded_at for f in files) + timedelta(days=1)}
+    gone = {r.file_id for r in files if r.file_path == files[0].file_path}
+    left = apply([*files, tuple(empty[c] for c in schema.names)])
+    assert sorted(r.row_id for r in left.collect()) == sorted(
+        r.row_id for r in fresh.join(t["compliance_rows"].select("row_id", "file_id").distinct(), "row_id").collect() if r.file_id not in gone)
