@@ -18,8 +18,9 @@ from gaugeworks.llm.sequences import append_columns
 
 LEAF_CHARS = 1024
 """Unsplit text longer than this is encoded in parts that are then joined."""
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 400_000
 """Distinct words whose encoding a Python process remembers, about 200 bytes each."""
+DECODED_ROWS = 256
 
 
 class Codec:
@@ -131,6 +132,19 @@ def encode(docs: DataFrame, tokenizer_file: str, text: str = "text", keep_text:
     return append_columns(docs, text, [T.StructField("token_ids", T.ArrayType(T.IntegerType()))], ids, keep_text)
 
 
+def encode_and_decode(docs: DataFrame, tokenizer_file: str, text: str = "text", keep_text: bool = True) -> DataFrame:
+    """``docs`` with ``token_ids`` and ``decoded_text``, what the ids stand for, in one pass."""
+
+    def both(column: pa.Array) -> list[pa.Array]:
+        own = codec(tokenizer_file)
+        found, first = own.encode(column)
+        return [pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(found.astype(np.int32))),
+                pa.array(own.decode(found, first), pa.string())]
+
+    fields = [T.StructField("token_ids", T.ArrayType(T.IntegerType())), T.StructField("decoded_text", T.StringType())]
+    return append_columns(docs, text, fields, both, keep_text)
+
+
 def decode(encoded: DataFrame, tokenizer_file: str, token_ids: str = "token_ids") -> DataFrame:
     """``encoded`` with ``decoded_text``, the text of its token ids, special tokens included; null ids give an empty text."""
     kept = [f for f in encoded.schema if f.name.lower() != "decoded_text"]
@@ -138,11 +152,12 @@ def decode(encoded: DataFrame, tokenizer_file: str, token_ids: str = "token_ids"
 
     def run(batches):
         for batch in batches:
-            column = batch.column(at)
-            counts = pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False)
-            texts = codec(tokenizer_file).decode(column.flatten().to_numpy(), np.cumsum([0, *counts]))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
-                                             [*(f.name for f in kept), "decoded_text"])
+            for part in (batch.slice(i, DECODED_ROWS) for i in range(0, batch.num_rows, DECODED_ROWS)):
+                column = part.column(at)
+                counts = pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False)
+                texts = codec(tokenizer_file).decode(column.flatten().to_numpy(), np.cumsum([0, *counts]))
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())],
+                                                 [*(f.name for f in kept), "decoded_text"])
 
     fields = [*kept, T.StructField("decoded_text", T.StringType())]
     return encoded.select(*(f"`{f.name}`" for f in kept)).mapInArrow(run, T.StructType(fields))
