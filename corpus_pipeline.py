@@ -42,9 +42,8 @@ def without_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, and the text that they decode to."""
-    path = tokenizer_file()
-    encoded = bpe.encode(docs.select("doc_id", "lang", "source", "text"), path, keep_text=False)
-    return bpe.decode(encoded, path).withColumn("n_tokens", F.size("token_ids"))
+    found = bpe.encode_and_decode(docs.select("doc_id", "lang", "source", "text"), tokenizer_file(), keep_text=False)
+    return found.withColumn("n_tokens", F.size("token_ids"))
 
 
 STAGES = [
