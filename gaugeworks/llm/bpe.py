@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import re
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,7 @@ from gaugeworks.llm.sequences import append_columns
 
 LEAF_CHARS = 1024
 """Unsplit text longer than this is encoded in parts that are then joined."""
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 250_000
 """Distinct words whose encoding a Python process remembers, about 200 bytes each."""
 DECODED_ROWS = 256
 
@@ -40,19 +40,22 @@ class Codec:
         self.whole.no_truncation()
         self.whole.no_padding()
         self.leaf_chars = leaf_chars
-        spec = json.loads(self.whole.to_str())
-        model = spec["model"]
-        merges = [tuple(m) if isinstance(m, list) else tuple(m.split(" ")) for m in model["merges"]]
-        self.inner = Tokenizer(BPE(model["vocab"], merges))
-        self.closing = Tokenizer(BPE(model["vocab"], merges, end_of_word_suffix=model["end_of_word_suffix"]))
-        self.added = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        self.added = {t.content: i for i, t in self.whole.get_added_tokens_decoder().items()}
         self._added_pattern = re.compile("(" + "|".join(map(re.escape, self.added)) + ")") if self.added else None
         self._known: dict[bytes, bytes] = {}
         self._tokens = [self.whole.id_to_token(i) for i in range(self.whole.get_vocab_size())]
 
+    @cached_property
+    def _models(self) -> tuple[Tokenizer, Tokenizer]:
+        """For the inside and the end of a pre-token; only long words need them."""
+        model = json.loads(self.whole.to_str())["model"]
+        merges = [tuple(m) if isinstance(m, list) else tuple(m.split(" ")) for m in model["merges"]]
+        return (Tokenizer(BPE(model["vocab"], merges)),
+                Tokenizer(BPE(model["vocab"], merges, end_of_word_suffix=model["end_of_word_suffix"])))
+
     def _part(self, text: str, closing: bool) -> tuple[list[int], list[int]]:
         """Token ids and the end of each token in ``text``."""
-        found = (self.closing if closing else self.inner).encode(text, add_special_tokens=False)
+        found = self._models[closing].encode(text, add_special_tokens=False)
         return found.ids, [end for _, end in found.offsets]
 
     def _joined(self, text: str, left: tuple, right: tuple, closing: bool) -> tuple[list[int], list[int]]:
@@ -71,7 +74,7 @@ class Codec:
         """Ids of one pre-token, given in the characters of the model."""
         cuts = [*range(0, len(text), self.leaf_chars), len(text)]
         leaves = [text[a:b] for a, b in zip(cuts, cuts[1:])]
-        found = self.inner.encode_batch(leaves[:-1], add_special_tokens=False)
+        found = self._models[0].encode_batch(leaves[:-1], add_special_tokens=False)
         parts = [(len(s), (e.ids, [end for _, end in e.offsets])) for s, e in zip(leaves, found)]
         parts.append((len(leaves[-1]), self._part(leaves[-1], True)))
         while len(parts) > 1:

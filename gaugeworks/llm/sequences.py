@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 """Text handled at once inside a task; a single longer text is handled alone."""
 
 _BASE = 0x9E3779B97F4A7C15
