@@ -69,7 +69,7 @@ def spans_of(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def repeated_windows(docs: DataFrame, kind: Windows, compare: Callable[[list[np.ndarray]], list[np.ndarray]],
                      keep_first: bool) -> DataFrame:
-    """Per document of ``docs`` (``id``, ``doc``, ``text``) with repeated windows: ``doc`` and ``spans``, their first and last start.
+    """Per document of ``docs`` (``id``, ``doc``, ``content``) with repeated windows: ``doc`` and ``spans``, their first and last start.
 
     ``compare`` takes the contents of runs, in order of id and place, and tells
     for each which of its windows also occur in another run of the list or, with
@@ -95,7 +95,8 @@ def repeated_windows(docs: DataFrame, kind: Windows, compare: Callable[[list[np.
     wanted = open_runs.groupBy("first.doc").agg(F.collect_list(F.struct(
         F.when(F.col("variants") <= CROWD, F.pmod("anchor", F.lit(shards))).otherwise(-1).alias("shard"),
         "first.at", "before", "windows")).alias("runs"))
-    texts = docs.dropDuplicates(["doc"]).join(wanted, "doc").select("id", "doc", "text", "runs")
+    # Joined before repeated rows go, so that all readers of the texts share one shuffle of them.
+    texts = docs.join(wanted, "doc").dropDuplicates(["doc"]).select("id", "doc", "content", "runs")
     found = _shared(texts, kind, compare).unionByName(_crowded(texts, kind, keep_first))
     return whole.unionByName(found).groupBy("doc").agg(F.collect_list(F.struct("start", "last")).alias("spans"))
 

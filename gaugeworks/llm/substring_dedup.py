@@ -97,7 +97,7 @@ def drop_repeated_passages(docs: DataFrame, text: str = "text", key: str = "doc_
     first.
     """
     doc = F.xxhash64(F.col(key), F.col(text))
-    slim = docs.select(F.col(key).alias("id"), doc.alias("doc"), F.col(text).alias("text"))
+    slim = docs.select(F.col(key).alias("id"), doc.alias("doc"), F.col(text).alias("content"))
     kind = Windows(_words, length, max(1, length // 4))
     spans = repeated_windows(slim, kind, lambda runs: windows_seen_before(runs, length), keep_first=True)
 
@@ -118,5 +118,5 @@ def drop_repeated_passages(docs: DataFrame, text: str = "text", key: str = "doc_
                 [key, "n_words", "n_removed", "kept"])
 
     id_type = docs.schema[key].dataType.simpleString()
-    return slim.join(spans, "doc", "left").select("id", "text", "spans").mapInArrow(
+    return slim.join(spans, "doc", "left").select("id", "content", "spans").mapInArrow(
         run, f"`{key}` {id_type}, n_words bigint, n_removed bigint, kept string")

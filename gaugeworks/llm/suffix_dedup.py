@@ -116,7 +116,7 @@ def drop_repeated_bytes(docs: DataFrame, text: str = "text", key: str = "doc_id"
     the empty text. Rows that share key and text count as one document.
     """
     doc = F.xxhash64(F.col(key), F.col(text))
-    slim = docs.select(F.col(key).alias("id"), doc.alias("doc"), F.col(text).alias("text"))
+    slim = docs.select(F.col(key).alias("id"), doc.alias("doc"), F.col(text).alias("content"))
     kind = Windows(_bytes, length, length // 4)
     spans = repeated_windows(slim, kind, lambda runs: windows_in_common(runs, length), keep_first=False)
 
@@ -137,5 +137,5 @@ def drop_repeated_bytes(docs: DataFrame, text: str = "text", key: str = "doc_id"
                 [key, "n_bytes", "n_removed", "n_spans", "kept"])
 
     id_type = docs.schema[key].dataType.simpleString()
-    return slim.join(spans, "doc", "left").select("id", "text", "spans").mapInArrow(
+    return slim.join(spans, "doc", "left").select("id", "content", "spans").mapInArrow(
         run, f"`{key}` {id_type}, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
