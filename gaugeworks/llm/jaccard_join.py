@@ -123,7 +123,8 @@ def _grouped(docs: DataFrame, text: str, key: str, gram: int, percent: int) -> D
     sketches = nodes.select("node", F.col("of.sketch").alias("sketch"))
     members = blocks.join(crowded.select("block", "lead"), "block").join(sketches, "node").checkpoint()
     wanted = nodes.select("node", "of.doc").join(members.select("node").distinct(), "node")
-    sets = _sets(slim.select("doc", "text").join(wanted, "doc"), gram).dropDuplicates(["node"]).checkpoint()
+    # Repeated rows go where the join has put them, before texts become the larger sets.
+    sets = _sets(slim.select("doc", "text").join(wanted, "doc").dropDuplicates(["doc"]), gram).checkpoint()
 
     @F.pandas_udf(T.BooleanType())
     def similar(a: pd.Series, b: pd.Series) -> pd.Series:
