@@ -180,7 +180,6 @@ def drop_repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id"
     """
     doc = F.xxhash64(F.col(key), F.col(text))
     slim = docs.select(F.col(key).alias("id"), doc.alias("doc"), F.col(text).alias("text"))
-    texts = slim.select("doc", "text")
     place = F.struct("id", "doc", "number")
     first = _lines(slim, distance).groupBy("line").agg(F.min(F.struct("id", "doc", "number", "shape", "own", "sought")).alias("at"))
 
@@ -192,10 +191,13 @@ def drop_repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id"
 
     known = _lines(slim, None).groupBy("line").agg(F.min(place).alias("at"))
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct().join(known, "line")
-    picked = (wanted.groupBy("at.doc").agg(F.collect_list(F.struct("at.number", "line", "at")).alias("lines"))
-              .join(texts.dropDuplicates(["doc"]), "doc")
-              .select(F.explode(F.arrays_zip("lines", _picked("text", "lines.number").alias("value"))).alias("x"))
-              .select("x.lines.line", "x.lines.at", "x.value"))
+    lines = wanted.groupBy(F.col("at.doc").alias("doc_")).agg(F.collect_list(F.struct("at.number", "line")).alias("lines"))
+    # With the same columns as below, so that both joins share one shuffle of the texts.
+    whole = docs.drop("lines_removed").withColumn("doc_", doc)
+    picked = (whole.select(key, text, "doc_").join(lines, "doc_").dropDuplicates(["doc_"])
+              .select(F.col(key).alias("id"), F.col("doc_").alias("doc"),
+                      F.explode(F.arrays_zip("lines", _picked(text, "lines.number").alias("value"))).alias("x"))
+              .select("x.lines.line", F.struct("id", "doc", "x.lines.number").alias("at"), "x.value"))
     side = lambda name: picked.select(F.col("line").alias(name), F.struct("at", "value").alias(f"line_{name}"))
 
     @F.pandas_udf(T.BooleanType())
@@ -208,7 +210,6 @@ def drop_repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id"
     repeats = (_lines(slim, None).join(known, "line").where((F.col("doc") != F.col("at.doc")) | (F.col("number") != F.col("at.number")))
                .select("doc", "number"))
     gone = repeats.unionByName(copies).groupBy("doc").agg(F.collect_set("number").alias("_gone"))
-    whole = docs.drop("lines_removed").withColumn("doc_", doc)
     names = [c for c in docs.columns if c.lower() != "lines_removed"]
     return (whole.join(gone.withColumnRenamed("doc", "doc_"), "doc_", "left")
             .select(*(_without(text, "_gone").alias(c) if c == text else F.col(f"`{c}`") for c in names),
