@@ -125,6 +125,12 @@ SELECT avg(environmental_score) AS avg_environmental_score, avg(safeguard_compli
             THEN coalesce(sum(consultations_held), 0) / sum(consultations_planned) * 100 END AS national_consultation_rate
 FROM records"""
 
+NATIONAL_REPORT_TABLE = f"""
+SELECT avg_environmental_score AS "Environmental Score (%)", avg_safeguard_compliance AS "Safeguard Compliance (%)",
+       avg_ohs_compliance AS "OHS Compliance (%)", avg_overall_compliance AS "Overall Compliance (%)",
+       national_grievance_redress_rate AS "Grievance Redress Rate (%)", national_consultation_rate AS "Consultation Rate (%)"
+FROM ({NATIONAL_SUMMARY})"""
+
 CITY_SUMMARY = RECORDS_CTE + _CITY + "\nSELECT * FROM city"
 
 MONTHLY_TRENDS = RECORDS_CTE + """

@@ -37,7 +37,7 @@ def _deduplicated_records(spark: SparkSession, landing: str, schema: StructType,
 
 def ingest_stream(spark: SparkSession, landing: str, schema: StructType, upload_files: DataFrame,
                   sites: DataFrame, sink: str, checkpoint: str, *, available_now: bool = True,
-                  max_files_per_trigger: int | None = 1) -> StreamingQuery:
+                  max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the ingest: typed records, one per ``row_id``, appended to a Parquet sink.
 
     All files count, superseded ones too. The file sink and the checkpoint
@@ -52,7 +52,7 @@ def ingest_stream(spark: SparkSession, landing: str, schema: StructType, upload_
 
 def monthly_stream(spark: SparkSession, landing: str, schema: StructType, upload_files: DataFrame,
                    sites: DataFrame, sink: str, checkpoint: str, *, available_now: bool = True,
-                   max_files_per_trigger: int | None = 1) -> StreamingQuery:
+                   max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the national monthly mean: a stateful aggregate per month, updated as lines arrive.
 
     The aggregate state holds one row per month (bounded by the time span).
