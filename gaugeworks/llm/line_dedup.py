@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -94,31 +93,33 @@ def segment_keys(hashes: RunHashes, start: np.ndarray, length: np.ndarray, dista
     return np.stack(own, axis=1), np.stack(sought, axis=1)
 
 
-def shapes(points: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
-    """Eight signed character counts of each line, a byte each.
+def sketches(points: np.ndarray, start: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two 64-bit sketches of each line, of its characters and of its pairs of neighbouring characters.
 
-    Every character counts for or against in each of them, so an edit moves a
-    count by two at most.
+    The first counts characters in 32 bins, modulo four and in Gray code, so
+    that one more or less in a bin flips one bit: an edit flips two at most.
+    The second flips a bit for each pair: an edit flips four at most. Lines are
+    not empty, and each follows a line break.
     """
-    bits = mix(points.astype(np.uint64) + np.uint64(77))
-    packed = np.zeros(len(start), np.uint64)
-    for i in range(8):
-        sign = ((bits >> np.uint64(8 * i)) & np.uint64(1)).astype(np.int64) * 2 - 1
-        sums = np.concatenate([[0], np.cumsum(sign)])
-        packed |= ((sums[start + length] - sums[start]) & 255).astype(np.uint64) << np.uint64(8 * i)
-    return packed
+    first = np.cumsum(length) - length
+    at = np.arange(int(length.sum())) + np.repeat(start - first, length)
+    codes = points.astype(np.uint64)
+    bins = (mix(codes + np.uint64(77)) >> np.uint64(59)).astype(np.int64)[at] + np.repeat(np.arange(len(start)) * 32, length)
+    counts = np.bincount(bins, minlength=32 * len(start)).reshape(-1, 32).astype(np.uint64) & np.uint64(3)
+    letters = np.bitwise_or.reduce((counts ^ counts >> np.uint64(1)) << np.arange(0, 64, 2, dtype=np.uint64), axis=1)
+    flips = np.uint64(1) << (mix(np.roll(codes, 1) * np.uint64(1 << 21) + codes) >> np.uint64(58))
+    return letters, np.bitwise_xor.reduceat(flips[at], first)
 
 
 def _alike(a: str, b: str, distance: int) -> Column:
-    """Whether two shapes are so close that their lines can be within ``distance`` edits."""
-    byte = lambda name, i: F.shiftrightunsigned(name, 8 * i).bitwiseAND(255)
-    close = [(byte(a, i) - byte(b, i) + 2 * distance).bitwiseAND(255) <= 4 * distance for i in range(8)]
-    return reduce(Column.__and__, close)
+    """Whether two structs of sketches are so close that their lines can be within ``distance`` edits."""
+    apart = lambda name: F.bit_count(F.col(f"{a}.{name}").bitwiseXOR(F.col(f"{b}.{name}")))
+    return (apart("letters") <= 2 * distance) & (apart("pairs") <= 4 * distance)
 
 
 def _lines(docs: DataFrame, distance: int | None) -> DataFrame:
-    """Every line that is not blank: a hash ``line`` of it, its document and number; with ``distance`` also its keys."""
-    keyed = ", shape bigint, own array<bigint>, sought array<bigint>" if distance is not None else ""
+    """Every line that is not blank: a hash ``line`` of it, its document and number; with ``distance`` also its sketches and keys."""
+    keyed = ", sketch struct<letters:bigint,pairs:bigint>, own array<bigint>, sought array<bigint>" if distance is not None else ""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole, 2)):
@@ -138,11 +139,13 @@ def _lines(docs: DataFrame, distance: int | None) -> DataFrame:
             if distance is not None:
                 near = length >= max(SHORTEST, 2 * distance)
                 first = np.concatenate([[0], np.cumsum(near)])
-                columns.append(shapes(points, start, length).view(np.int64))
+                sketch = np.zeros((2, len(start)), np.uint64)
+                sketch[:, near] = sketches(points, start[near], length[near])
+                columns.append(pa.StructArray.from_arrays([pa.array(x.view(np.int64)) for x in sketch], ["letters", "pairs"]))
                 for keys in segment_keys(hashes, start[near], length[near], distance):
                     columns.append(list_array(first * keys.shape[1], keys.ravel().view(np.int64), pa.int64()))
             yield pa.RecordBatch.from_arrays([pa.array(c) if isinstance(c, np.ndarray) else c for c in columns],
-                                             ["line", "id", "doc", "number", "shape", "own", "sought"][: len(columns)])
+                                             ["line", "id", "doc", "number", "sketch", "own", "sought"][: len(columns)])
 
     return docs.mapInArrow(run, f"line bigint, id {docs.schema['id'].dataType.simpleString()}, doc bigint, number int{keyed}")
 
@@ -175,17 +178,17 @@ def drop_repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id"
     ``lines_removed`` gives way.
 
     Equal lines are combined before anything is compared. Lines that share a
-    segment and have nearly the same characters are candidates; the edit
+    segment and have nearly the same characters and pairs of them are candidates; the edit
     distance decides.
     """
     doc = F.xxhash64(F.col(key), F.col(text))
     slim = docs.select(F.col(key).alias("id"), doc.alias("doc"), F.col(text).alias("text"))
     place = F.struct("id", "doc", "number")
-    first = _lines(slim, distance).groupBy("line").agg(F.min(F.struct("id", "doc", "number", "shape", "own", "sought")).alias("at"))
+    first = _lines(slim, distance).groupBy("line").agg(F.min(F.struct("id", "doc", "number", "sketch", "own", "sought")).alias("at"))
 
-    own = first.select(F.explode("at.own").alias("segment"), F.col("line").alias("a"), F.col("at.shape").alias("shape_a"))
-    sought = first.select(F.explode("at.sought").alias("segment"), F.col("line").alias("b"), F.col("at.shape").alias("shape_b"))
-    alike = (F.col("a") != F.col("b")) & _alike("shape_a", "shape_b", distance)
+    own = first.select(F.explode("at.own").alias("segment"), F.col("line").alias("a"), F.col("at.sketch").alias("sketch_a"))
+    sought = first.select(F.explode("at.sought").alias("segment"), F.col("line").alias("b"), F.col("at.sketch").alias("sketch_b"))
+    alike = (F.col("a") != F.col("b")) & _alike("sketch_a", "sketch_b", distance)
     pairs = own.join(sought, "segment").where(alike).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     pairs = pairs.checkpoint()
 

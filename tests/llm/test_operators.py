@@ -159,6 +159,20 @@ def test_edit_distance():
         assert [line_dedup.within(a, b, k) for k in range(4)] == [distance(a, b) <= k for k in range(4)]
 
 
+def test_each_edit_flips_few_bits_of_a_line_sketch():
+    draw = random.Random(4)
+    for _ in range(300):
+        a = "".join(draw.choice("abcde é") for _ in range(draw.randrange(30, 60)))
+        b, edits = a, draw.randrange(4)
+        for _ in range(edits):
+            at = draw.randrange(len(b))
+            b = b[:at] + draw.choice(["", "x", b[at] + "a"]) + b[at + 1 :]
+        points = np.frombuffer(f"{a}\n{b}\n".encode("utf-32-le"), np.uint32)
+        letters, pairs = line_dedup.sketches(points, np.array([0, len(a) + 1]), np.array([len(a), len(b)]))
+        assert np.bitwise_count(letters[0] ^ letters[1]) <= 2 * edits
+        assert np.bitwise_count(pairs[0] ^ pairs[1]) <= 4 * edits
+
+
 def test_languages(spark, docs):
     draw = random.Random(7)
     kinds = {"aa": "ba be bi bo".split(), "bb": "ka ke ki ko".split()}
