@@ -20,6 +20,8 @@ LEAF_CHARS = 1024
 """Unsplit text longer than this is encoded in parts that are then joined."""
 KNOWN_WORDS = 250_000
 """Distinct words whose encoding a Python process remembers, about 200 bytes each."""
+WORDS_AT_ONCE = 2048
+"""New words encoded in one call; the tokenizer keeps about a kilobyte for each until the call's results are read."""
 DECODED_ROWS = 256
 
 
@@ -104,8 +106,9 @@ class Codec:
             self._known.clear()
             new = list({w for words in split for w in words})
         short = [w for w in new if len(w) <= self.leaf_chars]
-        found = self.whole.encode_batch([w.decode() for w in short], add_special_tokens=False)
-        self._known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(short, found))
+        for part in (short[i : i + WORDS_AT_ONCE] for i in range(0, len(short), WORDS_AT_ONCE)):
+            found = self.whole.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
+            self._known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(part, found))
         self._known.update((w, np.array(self._long_word(w.decode()), "<u4").tobytes())
                            for w in new if len(w) > self.leaf_chars)
         known = self._known.__getitem__
