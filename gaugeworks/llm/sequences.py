@@ -116,7 +116,8 @@ def run_starts(first: np.ndarray, length: int) -> np.ndarray:
     n = max(0, int(first[-1]) - length + 1)
     ok = np.ones(n + length, bool)
     for back in range(1, length):
-        ok[np.maximum(first[1:] - back, 0)] = False
+        at = first[1:] - back
+        ok[at[at >= 0]] = False
     return ok[:n] if length > 1 else np.ones(n, bool)
 
 

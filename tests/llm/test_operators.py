@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from gaugeworks.llm import (bpe, decontamination, exact_dedup, jaccard_join, language_id, line_dedup, quality, secret_scan,
-                            substring_dedup, suffix_dedup)
+                            sequences, substring_dedup, suffix_dedup)
 
 VOCABULARY = ["alpha", "Beta", "gamma,", "delta", "épsilon", "zeta", "eta", "theta", "iota", "kappa"]
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -137,6 +137,24 @@ def test_similar_groups(docs, texts):
     assert {r.doc_id for r in jaccard_join.one_of_each_group(docs).collect()} == set(texts) - {4, 7, 8}
 
 
+def test_first_window_after_texts_without_words(spark):
+    ten = " ".join(VOCABULARY)
+    five, eight = " ".join(VOCABULARY[:5]), " ".join(VOCABULARY[:8])
+    table = lambda text: spark.createDataFrame([(0, None), (1, ""), (2, text), (3, text + " x")], "doc_id bigint, text string").coalesce(1)
+    assert sequences.run_starts(np.array([0, 0, 7]), 5).tolist() == [True] * 3
+    assert sequences.run_starts(np.array([0, 2, 9]), 5).tolist() == [False] * 2 + [True] * 3
+    benchmark = spark.createDataFrame([(1, ten)], "item_id bigint, text string")
+    hits = decontamination.benchmark_hits(table(ten), benchmark).collect()
+    assert {r.doc_id: len(r.hit_words) for r in hits} == {0: 0, 1: 0, 2: 10, 3: 10}
+    passages = substring_dedup.drop_repeated_passages(table(eight), length=8).collect()
+    assert {r.doc_id: r.n_removed for r in passages} == {0: 0, 1: 0, 2: 0, 3: 8}
+    size = len(eight.encode())
+    found = suffix_dedup.drop_repeated_bytes(table(eight), length=size).collect()
+    assert {r.doc_id: r.n_removed for r in found} == {0: 0, 1: 0, 2: size, 3: size}
+    twice = spark.createDataFrame([(0, None), (1, five), (2, five.replace(" ", "  "))], "doc_id bigint, text string").coalesce(1)
+    assert {r.doc_id: r.component_id for r in jaccard_join.similar_groups(twice).collect()} == {0: 0, 1: 1, 2: 1}
+
+
 def test_lines(docs, texts):
     got = {r.doc_id: (r.lines_removed, r.text) for r in line_dedup.drop_repeated_lines(docs).collect()}
     assert got[0] == (0, None) and got[2] == (0, texts[2]) and got[4] == (1, "") and got[7] == (1, "") and got[8][0] == 0
