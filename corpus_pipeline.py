@@ -30,9 +30,12 @@ def bound_batches(spark: SparkSession) -> None:
 
 
 def in_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with text in a language; those without any letter go."""
+    """Documents with text in a language; those without any letter go, also where no document names its language."""
     bound_batches(spark)
-    found = language_id.identify(docs, language_id.fit(docs))
+    parser = language_id.fit(docs)
+    if not parser.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language_id.identify(docs, parser)
     return found.where(F.col("lang_pred") != language_id.UNDETERMINED).select(docs.columns)
 
 

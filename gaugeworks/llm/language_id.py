@@ -110,6 +110,8 @@ class Parser:
         return counts, np.where(letters > 0, sizes, 0)
 
     def predict(self, texts: pa.Array) -> list[pa.Array]:
+        if not self.languages:
+            return [pa.array([UNDETERMINED] * len(texts), pa.string()), pa.array(np.zeros(len(texts)))]
         counts, sizes = self.phrases(texts)
         cost = counts / np.maximum(sizes, 1)[:, None] / self.rates
         ranked = np.sort(cost, axis=1)
@@ -161,14 +163,14 @@ def fit(labelled: DataFrame, text: str = "text", language: str = "lang", key: st
     """Learn every language of ``labelled`` from about ``sample_docs`` texts each, chosen by a hash of ``key`` and text.
 
     An automaton holds whole texts of up to ``sample_chars`` characters
-    together. Rows without text or language are left out. There must be one
-    language at least.
+    together. Rows without text or language are left out. If no row is left, the
+    parser knows no language and calls every text undetermined.
     """
     rows = labelled.select(F.col(language).alias("lang"), F.col(text).alias("text"), F.col(key).alias("key")).where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     counts = {r.lang: r.n for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     if not counts:
-        raise ValueError("no labelled text to learn a language from")
+        return Parser([], np.zeros(0x110000, np.int32), 0, np.zeros(0, np.int32), np.zeros(0, np.int32), np.ones(0))
     draw = F.pmod(F.xxhash64("key", "text"), F.lit(1 << 30)) / float(1 << 30)
     share = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, sample_docs / n)))
     samples = defaultdict(set)

@@ -115,7 +115,9 @@ def fit(docs: DataFrame, labels: DataFrame, label: str, text: str = "text", key:
         metadata: tuple[str, ...] = ("source", "lang", "n_chars"), sample_rows: int = SAMPLE_ROWS) -> Classifier:
     """Learn ``label`` (0 or 1) from about ``sample_rows`` rows of ``labels`` and as many documents without a label.
 
-    Rows are drawn by a hash of their key. Labels must hold both values.
+    Rows are drawn by a hash of their key. Without labels of both values nothing
+    tells documents apart, and all get one probability: a half without any
+    label, nearer to the only value the more labels there are.
     """
     known = labels.select(F.col(key).alias("key"), F.col(label).cast("double").alias("label")).dropna()
     keys = docs.select(F.col(key).alias("key")).dropna().join(known, "key", "left_anti").withColumn("label", F.lit(float("nan")))
@@ -129,8 +131,11 @@ def fit(docs: DataFrame, labels: DataFrame, label: str, text: str = "text", key:
     vectors = append_columns(found.join(sample, "key"), "text", [T.StructField("features", T.ArrayType(T.DoubleType()))],
                              lambda c: [pa.array(list(text_features(c)), pa.list_(pa.float64()))], keep_text=False)
     rows = vectors.orderBy(F.xxhash64("key")).toPandas()
-    if rows["label"].dropna().nunique() < 2:
-        raise ValueError("labels of both kinds are needed")
+    seen = rows["label"].dropna()
+    if seen.nunique() < 2:
+        ones = seen.sum()
+        features = text_features(pa.array([""])).shape[1]
+        return Classifier(np.zeros(features + 1), np.zeros(BUCKETS + 1), np.array([0, 0, np.log((ones + 1) / (len(seen) - ones + 1))]))
     return co_train(np.stack(rows["features"]), _one_hot(rows["buckets"]), rows["label"].to_numpy())
 
 

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from gaugeworks.llm import (bpe, decontamination, exact_dedup, jaccard_join, language_id, line_dedup, quality, secret_scan,
                             sequences, substring_dedup, suffix_dedup)
 
@@ -224,8 +225,23 @@ def test_quality_learns_from_both_views(spark):
     assert all((r.quality_score > 0.5) == bool(r.doc_id % 2) for r in scored)
 
 
+def test_learning_without_labels(spark, docs):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string")).withColumn("n_chars", F.length("text"))
+    found = language_id.identify(unlabelled, language_id.fit(unlabelled)).collect()
+    assert len(found) == docs.count() and {(r.lang_pred, r.score) for r in found} == {("und", 0.0)}
+    kept = corpus_pipeline.in_known_language(spark, unlabelled, "")
+    assert {r.doc_id for r in kept.collect()} == {r.doc_id for r in docs.collect()} - {0, 1, 2}
+    for n, chance in ((0, 0.5), (3, 0.8)):
+        labels = spark.createDataFrame([(i, 1) for i in range(n)], "doc_id bigint, quality int")
+        scored = quality.score(docs, quality.fit(docs, labels, "quality", metadata=("lang",)), metadata=("lang",)).collect()
+        assert len(scored) == docs.count() and all(abs(r.quality_score - chance) < 1e-9 for r in scored)
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
+    labels = none.select("doc_id", F.lit(1).alias("quality"))
     for found in (suffix_dedup.drop_repeated_bytes(none), substring_dedup.drop_repeated_passages(none), jaccard_join.similar_groups(none),
-                  line_dedup.drop_repeated_lines(none), secret_scan.find_secrets(none), bpe.encode(none, TOKENIZER)):
+                  line_dedup.drop_repeated_lines(none), secret_scan.find_secrets(none), bpe.encode(none, TOKENIZER),
+                  language_id.identify(none, language_id.fit(none)),
+                  quality.score(none, quality.fit(none, labels, "quality", metadata=("lang",)), metadata=("lang",))):
         assert found.count() == 0
