@@ -24,8 +24,6 @@ ENDPOINT = re.compile(r"[a-z][a-z0-9+]{1,9}://[^\s\"'<>]+")
 SCOPE_END = re.compile(r"\n[^\S\n]*\n")
 
 KINDS = ["assign", "access", "hex", "identifier", "opaque", "endpoint"]
-REACH = 400
-"""Characters between parts that may belong together."""
 
 
 def strong_spans(text: str) -> list[tuple[int, int, int]]:
@@ -35,8 +33,8 @@ def strong_spans(text: str) -> list[tuple[int, int, int]]:
     return spans + [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
 
 
-def linked_spans(text: str, strong: list[tuple[int, int, int]], reach: int = REACH) -> list[tuple[int, int, int]]:
-    """Weak parts that have their complement within ``reach`` characters in the same paragraph.
+def linked_spans(text: str, strong: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """Weak parts that have their complement in the same paragraph.
 
     An identifier needs a secret, an opaque string an identifier, an endpoint
     both. Each part looks up the neighbouring parts in order of place, so that
@@ -56,8 +54,8 @@ def linked_spans(text: str, strong: list[tuple[int, int, int]], reach: int = REA
 
     def near(part: tuple[int, int, int], places: list[int]) -> bool:
         scope = bisect_right(scopes, part[0])
-        low = max(part[0] - reach, scopes[scope - 1] if scope else 0)
-        high = min(part[2] + reach, scopes[scope] if scope < len(scopes) else len(text))
+        low = scopes[scope - 1] if scope else 0
+        high = scopes[scope] if scope < len(scopes) else len(text)
         return bisect_left(places, low) < bisect_left(places, high)
 
     return ([p for p in identifiers if near(p, secrets)] + [p for p in opaque if near(p, owners)]

@@ -213,6 +213,7 @@ def test_weak_credentials_need_their_complement():
     assert find(f"key {secret}") == [] and find("client_id: robot7") == []
     assert find(f"client_id: robot7 {secret} at https://db.example.org/x") == ["identifier", "opaque", "endpoint"]
     assert find(f"client_id: robot7\n\n{secret}") == []
+    assert find("client_id: robot7\n" + "colour = blue\n" * 100 + secret) == ["identifier", "opaque"]
     assert find("password = 'hunter2hunter2'") == ["assign"] and find("token: short") == []
 
 
