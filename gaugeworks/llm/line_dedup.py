@@ -16,7 +16,7 @@ from gaugeworks.llm.sequences import RunHashes, list_array, mix, slices
 
 DISTANCE = 2
 SHORTEST = 30
-"""Characters from which on lines count as near copies; shorter ones must be equal."""
+"""Characters that the longer of two near copies has at least; shorter lines must be equal."""
 
 
 def within(a: str, b: str, most: int) -> bool:
@@ -137,7 +137,7 @@ def _lines(docs: DataFrame, distance: int | None) -> DataFrame:
             columns = [hashes.of(start, length).view(np.int64), *(batch.column(i).take(pa.array(doc)) for i in (0, 1)),
                        pa.array(number, pa.int32())]
             if distance is not None:
-                near = length >= max(SHORTEST, 2 * distance)
+                near = length >= max(SHORTEST - distance, 2 * distance)
                 first = np.concatenate([[0], np.cumsum(near)])
                 sketch = np.zeros((2, len(start)), np.uint64)
                 sketch[:, near] = sketches(points, start[near], length[near])
@@ -170,8 +170,9 @@ def _without(text: pd.Series, numbers: pd.Series) -> pd.Series:
 def drop_repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id", distance: int = DISTANCE) -> DataFrame:
     """``docs`` with shortened texts and ``lines_removed``, how many lines each lost.
 
-    A line goes if an earlier one, by ``key`` and then by place, is equal or,
-    from ``SHORTEST`` characters on, at most ``distance`` edits away. Lines are
+    A line goes if an earlier one, by ``key`` and then by place, is equal or, where
+    the longer of the two has ``SHORTEST`` characters or more, at most
+    ``distance`` edits away. Two shorter lines must be equal. Lines are
     judged on the input, also against lines that go themselves. Blank lines
     stay. Rows that share key and text count as one document and lose the same
     lines. Null texts stay null; a null key comes first. An input column named
@@ -205,7 +206,7 @@ def drop_repeated_lines(docs: DataFrame, text: str = "text", key: str = "doc_id"
 
     @F.pandas_udf(T.BooleanType())
     def near(a: pd.Series, b: pd.Series) -> pd.Series:
-        return pd.Series([within(x, y, distance) for x, y in zip(a, b)], dtype=bool)
+        return pd.Series([max(len(x), len(y)) >= SHORTEST and within(x, y, distance) for x, y in zip(a, b)], dtype=bool)
 
     copies = (pairs.join(side("a"), "a").join(side("b"), "b").where(near("line_a.value", "line_b.value"))
               .select(F.greatest("line_a.at", "line_b.at").alias("at")).select("at.doc", "at.number"))

@@ -162,6 +162,13 @@ def test_lines(docs, texts):
     assert got[10] == (1, texts[10].replace(texts[9].split("\n")[0] + "\n", ""))
 
 
+def test_the_longer_line_decides_whether_near_copies_count(spark):
+    line = "abcdefghijklmnopqrstuvwxyz0123"
+    rows = [(0, line), (1, line[:-2]), (2, line[:-3]), (3, "#" + line[3:].upper()), (4, line[3:].upper())]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert {r.doc_id: r.lines_removed for r in line_dedup.drop_repeated_lines(docs).collect()} == {0: 0, 1: 1, 2: 0, 3: 0, 4: 0}
+
+
 def test_edit_distance():
     def distance(a, b):
         row = list(range(len(b) + 1))
