@@ -12,12 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gaugeworks.llm import bpe, decontamination, exact_dedup, jaccard_join, language_id, line_dedup, quality, secret_scan, substring_dedup, suffix_dedup
+from gaugeworks.llm import (bpe, decontamination, exact_dedup, jaccard_join, language_id, license_scan, line_dedup, quality, ranked_search,
+                            secret_scan, substring_dedup, suffix_dedup)
 from gaugeworks.llm.sequences import append_columns
 from gaugeworks.session import output_dir, table_path
 
 TOKENIZER = "word_bpe_49k.json"
 
+# Phrases that settle a document's licence wherever they stand, and their labels.
+LICENSE_PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
+
 
 def _read(spark: SparkSession, tables: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(table_path(tables, name))
@@ -121,3 +125,19 @@ def document_quality(spark: SparkSession, tables: str) -> DataFrame:
     classifier = quality.fit(docs, _read(spark, tables, "labels"), "quality")
     found = quality.score(docs, classifier, keep_text=False)
     return found.select("doc_id", "text_margin", "metadata_margin", "quality_score", (F.col("quality_score") >= 0.5).alias("kept"))
+
+
+def document_licenses(spark: SparkSession, tables: str) -> DataFrame:
+    """Per document: places of the settled licence phrases, their labels, and those together with all other licences found."""
+    found = license_scan.find_licenses(_read(spark, tables).select("doc_id", "text"), LICENSE_PHRASES, keep_text=False)
+    places = F.filter("licenses", lambda x: x.form == "phrase")
+    labels = lambda spans: F.array_join(F.array_sort(F.array_distinct(F.transform(spans, lambda x: x.label))), ",")
+    words = F.transform(places, lambda x: x.word)
+    return found.select("doc_id", "n_words", F.size(places).cast("long").alias("n_base"), F.array_min(words).alias("first_word"),
+                        F.array_max(words).alias("last_word"), labels(places).alias("base_labels"),
+                        labels(F.col("licenses")).alias("labels"), F.col("license_score").alias("score"))
+
+
+def benchmark_ranking(spark: SparkSession, tables: str) -> DataFrame:
+    """Per benchmark item: the 50 documents that match its words best."""
+    return ranked_search.ranked_documents(_read(spark, tables), _read(spark, tables, "benchmark"))
