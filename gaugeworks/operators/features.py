@@ -133,16 +133,19 @@ def drop_featureless_rows(df: DataFrame, features: list[str], *, check: bool = T
     return kept
 
 
-def sanitize_features(df: DataFrame, features: list[str]) -> DataFrame:
-    """Narrow each feature to float, then zero-fill null, NaN and infinite values.
+def sanitized_expr(name: str) -> str:
+    """SQL text: the value in single precision; null, NaN and infinite values are 0.
 
-    ``nanvl`` maps NaN to 0 and ``coalesce`` maps null to 0; the narrowing
-    comes first, so values that overflow single precision also become 0.
+    The narrowing comes first, so values that overflow single precision also become 0.
     """
-    exprs = {c: F.expr(f"CASE WHEN abs(CAST({_q(c)} AS FLOAT)) = CAST('Infinity' AS FLOAT) THEN CAST(0 AS FLOAT) "
-                       f"ELSE coalesce(nanvl(CAST({_q(c)} AS FLOAT), CAST(0 AS FLOAT)), CAST(0 AS FLOAT)) END")
-             for c in features}
-    return df.withColumns(exprs)
+    narrow = f"CAST({_q(name)} AS FLOAT)"
+    return (f"CASE WHEN abs({narrow}) = CAST('Infinity' AS FLOAT) THEN CAST(0 AS FLOAT) "
+            f"ELSE coalesce(nanvl({narrow}, CAST(0 AS FLOAT)), CAST(0 AS FLOAT)) END")
+
+
+def sanitize_features(df: DataFrame, features: list[str]) -> DataFrame:
+    """Narrow each feature to float, then zero-fill null, NaN and infinite values."""
+    return df.withColumns({c: F.expr(sanitized_expr(c)) for c in features})
 
 
 @dataclass(frozen=True)
@@ -163,16 +166,23 @@ class Standardizer:
         return df.withColumns(exprs)
 
 
-def fit_standardizer(df: DataFrame, columns: list[str], where: F.Column | None = None) -> Standardizer:
-    """Means and population deviations of ``columns`` over the rows selected by ``where``."""
-    src = df.where(where) if where is not None else df
-    aggs = []
-    for i, c in enumerate(columns):
-        aggs += [F.expr(f"avg(CAST({_q(c)} AS DOUBLE)) AS m{i}"), F.expr(f"stddev_pop(CAST({_q(c)} AS DOUBLE)) AS s{i}")]
-    row = src.agg(*aggs).first()
-    means = {c: (row[f"m{i}"] if row[f"m{i}"] is not None else 0.0) for i, c in enumerate(columns)}
-    sds = {c: (row[f"s{i}"] if row[f"s{i}"] is not None else 0.0) for i, c in enumerate(columns)}
-    return Standardizer(means, sds)
+def fit_features(rows: DataFrame, candidates: list[str], where: str | None = None) -> tuple[list[str], Standardizer]:
+    """The candidates present in some row, and means and population deviations of their sanitized values.
+
+    ``rows`` are those with at least one candidate present; no such row is an error. ``where`` narrows the rows behind
+    the means and deviations. Everything comes from one aggregate over the rows.
+    """
+    aggs = ["count(1) AS n"]
+    for i, c in enumerate(candidates):
+        x = f"CAST({sanitized_expr(c)} AS DOUBLE)"
+        x = f"CASE WHEN {where} THEN {x} END" if where else x
+        aggs += [f"count_if({present_expr(c)}) AS p{i}", f"avg({x}) AS m{i}", f"stddev_pop({x}) AS s{i}"]
+    row = rows.selectExpr(*aggs).first()
+    if not row["n"]:
+        raise NoDataError("no observation has any feature")
+    features = {c: i for i, c in enumerate(candidates) if row[f"p{i}"]}
+    return list(features), Standardizer({c: row[f"m{i}"] or 0.0 for c, i in features.items()},
+                                        {c: row[f"s{i}"] or 0.0 for c, i in features.items()})
 
 
 def split_flags(cfg: WaterQualityConfig = WaterQualityConfig()) -> dict[str, F.Column]:
@@ -251,17 +261,28 @@ def prepare_features(obs: DataFrame, met: DataFrame | None, soil: DataFrame | No
     require_columns(obs, [cfg.year_col], "observations")
     df = add_interactions(attach_side_tables(obs, met, soil, cfg.year_col))
     groups = resolve_target_groups(df.columns)
-    targets = [t for t in all_targets() if t in df.columns]
-    # The three statistics passes below (feature counts, row check, scaler) share one
-    # cached copy of the joined rows; it is released before returning.
-    df = df.cache()
-    try:
-        features = select_features(df)
-        kept = drop_featureless_rows(df, features)
-        frame = sanitize_features(kept, features).select(
-            ID_COL, cfg.year_col, *features, *targets).withColumns(split_flags(cfg))
-        where = F.col("is_train") if cfg.fit_scaler_on == "train" else None
-        scaler = fit_standardizer(frame, features, where)
-    finally:
-        df.unpersist()
-    return PreparedFeatures(frame, features, groups, scaler, cfg)
+    candidates = feature_candidates(df)
+    # A candidate that no row has keeps no row, so the rows are known before the features.
+    kept = drop_featureless_rows(df, candidates, check=False).withColumns(split_flags(cfg))
+    features, scaler = fit_features(kept, candidates, "is_train" if cfg.fit_scaler_on == "train" else None)
+    return PreparedFeatures(feature_frame(kept, features, cfg), features, groups, scaler, cfg)
+
+
+def feature_frame(kept: DataFrame, features: list[str], cfg: WaterQualityConfig) -> DataFrame:
+    """Id, year, sanitized features, present targets and split flags of the kept rows."""
+    targets = [t for t in all_targets() if t in kept.columns]
+    return sanitize_features(kept, features).select(ID_COL, cfg.year_col, *features, *targets, "is_train", "is_validation", "is_test")
+
+
+def apply_saved_features(obs: DataFrame, met: DataFrame | None, soil: DataFrame | None, features: list[str], scaler: Standardizer,
+                         groups: list[TargetGroup], cfg: WaterQualityConfig = WaterQualityConfig()) -> PreparedFeatures:
+    """The feature pipeline with a list and a scaler that were fitted before.
+
+    A feature or target that the tables lack counts as missing in every row. Rows without any of the features are dropped.
+    """
+    require_columns(obs, [cfg.year_col], "observations")
+    df = add_interactions(attach_side_tables(obs, met, soil, cfg.year_col))
+    names = [*features, *(t for g in groups for t in g.targets)]
+    df = df.withColumns({c: F.lit(None).cast("double") for c in names if c not in df.columns})
+    kept = drop_featureless_rows(df, features, check=False).withColumns(split_flags(cfg))
+    return PreparedFeatures(feature_frame(kept, features, cfg), features, groups, scaler, cfg)

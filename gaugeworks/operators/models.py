@@ -164,7 +164,7 @@ class GroupModels:
 
 def training_rows(data: DataFrame, group: TargetGroup, scales: dict[str, TargetScale]) -> DataFrame:
     """The group's training rows (complete in all its targets) with z-scored labels."""
-    rows = data.where(F.col("is_train") & complete_in(group.targets))
+    rows = data.where(complete_in(group.targets))
     return rows.select(FEATURES_COL, *[scaled_label(t, scales[t]).alias(label_col(t)) for t in group.targets])
 
 
@@ -193,23 +193,20 @@ def fit_groups(data: DataFrame, groups: list[TargetGroup], scales: dict[tuple[st
                cfg: WaterQualityConfig, candidates: tuple[str, ...] | None = None) -> list[GroupModels]:
     """Fit every candidate for every target of every group, concurrently.
 
-    Each group's training rows are cached for the duration of its fits. A
-    failed fit marks its candidate as failed for the group and is recorded,
-    not raised.
+    The training rows are cached once for all groups; each fit filters them and
+    scales its label as it reads. A failed fit marks its candidate as failed for
+    the group and is recorded, not raised.
     """
     candidates = candidates or cfg.candidates
     out = [GroupModels(g, {t: scales[(g.name, t)] for t in g.targets}) for g in groups]
-    train_sets = {}
-    for gm in out:
-        df = training_rows(data, gm.group, gm.scales)
-        if gm.group.targets and gm.scales[gm.group.targets[0]].n_train > 0:
-            train_sets[gm.group.name] = df.cache()
+    targets = [t for gm in out for t in gm.group.targets]
+    shared = data.where("is_train").select(FEATURES_COL, *targets).cache()
 
     def fit_one(gm: GroupModels, candidate: str, target: str):
         try:
-            train = train_sets.get(gm.group.name)
-            if train is None:
+            if not gm.scales[target].n_train:
                 raise ValueError("no training rows")
+            train = training_rows(shared, gm.group, gm.scales)
             est = make_estimator(candidate, target, gm.scales[target].n_train, cfg)
             return gm, candidate, target, est.fit(train), None
         except Exception as exc:  # recorded as a failed candidate
@@ -224,8 +221,7 @@ def fit_groups(data: DataFrame, groups: list[TargetGroup], scales: dict[tuple[st
                 if err is not None:
                     gm.errors.setdefault(cand, err)
     finally:
-        for df in train_sets.values():
-            df.unpersist()
+        shared.unpersist()
     return out
 
 

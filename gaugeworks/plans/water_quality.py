@@ -5,17 +5,18 @@ Inputs: ``observations`` (both workbooks stacked, required), ``met_annual`` and
 the training run, read and validated, not used by the models).
 
 The training run fits three candidates per target and keeps one winner per
-target group; the scoring run uses those winners. Within one Spark
-application, a training run is kept in memory by its inputs and settings, so
-the scoring and reporting jobs reuse it instead of fitting again.
+target group and saves them; the scoring run loads those winners, also in a
+later session. Within one Spark application, a training run is kept in memory
+by its inputs and settings, so the reporting jobs reuse it instead of fitting
+again.
 """
 
 from __future__ import annotations
 
 import math
 import threading
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ from gaugeworks.operators import features as fx
 from gaugeworks.operators import models as mx
 from gaugeworks.operators.features import ID_COL
 from gaugeworks.operators.ordering import global_position
+from gaugeworks.operators.saved_runs import SavedRun, UnknownRunError, load_run, save_run
 from gaugeworks.session import output_dir
 from gaugeworks.sources.sinks import write_run_scoped
 from gaugeworks.sources.tables import parameter_row as parameter_row_op
@@ -234,6 +236,11 @@ def _fingerprint(spark: SparkSession, tables_dir: str) -> tuple:
     return tuple(found)
 
 
+def _inputs(spark: SparkSession, tables_dir: str, cfg: WaterQualityConfig) -> str:
+    """Names the tables' content and the settings that a run was trained with."""
+    return repr((_fingerprint(spark, tables_dir), cfg))
+
+
 def _run_key(spark: SparkSession, tables_dir: str, cfg: WaterQualityConfig) -> tuple:
     return (spark.sparkContext.applicationId, tables_dir, _fingerprint(spark, tables_dir), cfg)
 
@@ -367,13 +374,8 @@ def _training_job(spark: SparkSession, tables_dir: str, cfg: WaterQualityConfig,
     write_run_scoped(_candidate_rows(run), f"{out_dir}/candidate_metrics", run_id)
     summary = _train_summary(run)
     write_run_scoped(summary, f"{out_dir}/training_summary", run_id)
-    saves = [(gm.models[run.winners[gm.group.name].candidate][t], f"{out_dir}/models/run_id={run_id}/{gm.group.name}/{t}")
-             for gm in run.trained() for t in gm.group.targets]
-    with ThreadPoolExecutor(max_workers=max(1, cfg.max_parallel_fits)) as pool:
-        list(pool.map(lambda mp: mp[0].write().overwrite().save(mp[1]), saves))
-    scales = [(gm.group.name, t, s.mean, s.sd, s.n_train) for gm in run.trained() for t, s in gm.scales.items()]
-    scale_df = spark.createDataFrame(scales, "Target_Group string, target string, mean double, sd double, n_train bigint")
-    write_run_scoped(scale_df, f"{out_dir}/target_scaling", run_id)
+    saved = SavedRun(run.prep.features, run.prep.scaler, run.trained(), run.winners, _inputs(spark, tables_dir, cfg))
+    save_run(spark, out_dir, run_id, saved, cfg.max_parallel_fits)
     return summary
 
 
@@ -391,6 +393,30 @@ def holdout_validation_training(spark: SparkSession, tables_dir: str, *, run_id:
 
 # ---------------------------------------------------------------- scoring and reports
 
+def saved_training(spark: SparkSession, tables_dir: str, saved: SavedRun, cfg: WaterQualityConfig = DEFAULT) -> TrainedRun:
+    """A saved run applied to the observations of a folder of tables; nothing is fitted."""
+    met, soil = side_tables(spark, tables_dir)
+    groups = [gm.group for gm in saved.fitted]
+    prep = fx.apply_saved_features(observations(spark, tables_dir), met, soil, saved.features, saved.scaler, groups, cfg)
+    data = mx.assemble(prep)
+    return TrainedRun(prep, data, saved.fitted, [], saved.winners, cfg, score_data=mx.scoring_layout(data, cfg.score_rows_per_task))
+
+
+def score_from_saved_run(spark: SparkSession, tables_dir: str, *, run_id: str | None = None,
+                         training_dir: str | None = None) -> DataFrame:
+    """Predictions of the winners that the training run ``run_id`` saved, for every observation with a feature.
+
+    Fits nothing. Without ``run_id``, a training run is made and saved first, under an identifier of its own, and then
+    loaded like any other. An unknown identifier is an error.
+    """
+    training_dir = training_dir or output_dir(spark, "water_quality_training")
+    if run_id is None:
+        run_id = uuid4().hex
+        water_quality_training_job(spark, tables_dir, run_id=run_id, out_dir=training_dir)
+    run = saved_training(spark, tables_dir, load_run(spark, training_dir, run_id, DEFAULT.max_parallel_fits))
+    return _scored_long(run).select(ID_COL, "Year", "Target_Group", "target", "predicted")
+
+
 def predict(spark: SparkSession, tables_dir: str, groups: list[str] | None = None) -> DataFrame:
     """Winner predictions per kept row, trained group and target; an untrained group is an error."""
     run = train(spark, tables_dir)
@@ -536,14 +562,27 @@ def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summary_row(perf, len(run.prep.features), len(run.winners), DEFAULT.baseline_r2)
 
 
-def water_quality_scoring_job(spark: SparkSession, tables_dir: str, *, run_id: str = "default",
-                              out_dir: str | None = None) -> DataFrame:
-    """Whole scoring and reporting run with the trained winners; returns the performance summary.
+def _saved_or_trained(spark: SparkSession, tables_dir: str, run_id: str, training_dir: str) -> SavedRun:
+    """The saved run ``run_id``, trained first if there is none or the tables have changed since."""
+    try:
+        saved = load_run(spark, training_dir, run_id, DEFAULT.max_parallel_fits)
+        if saved.inputs == _inputs(spark, tables_dir, DEFAULT):
+            return saved
+    except UnknownRunError:
+        pass
+    water_quality_training_job(spark, tables_dir, run_id=run_id, out_dir=training_dir)
+    return load_run(spark, training_dir, run_id, DEFAULT.max_parallel_fits)
+
+
+def water_quality_scoring_job(spark: SparkSession, tables_dir: str, *, run_id: str = "default", out_dir: str | None = None,
+                              training_dir: str | None = None) -> DataFrame:
+    """Whole scoring and reporting run with the winners that the training job saved; returns the performance summary.
 
     Every kept row is scored once: the long predictions are written first and
     every report reads that written table.
     """
-    run = train(spark, tables_dir)
+    saved = _saved_or_trained(spark, tables_dir, run_id, training_dir or output_dir(spark, "water_quality_training"))
+    run = saved_training(spark, tables_dir, saved)
     out_dir = out_dir or output_dir(spark, "water_quality_scoring")
     preds_path = f"{out_dir}/predictions"
     write_run_scoped(_scored(run), preds_path, run_id)
