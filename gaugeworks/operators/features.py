@@ -185,6 +185,13 @@ def fit_features(rows: DataFrame, candidates: list[str], where: str | None = Non
                                         {c: row[f"s{i}"] or 0.0 for c, i in features.items()})
 
 
+def fit_standardizer(rows: DataFrame, features: list[str]) -> Standardizer:
+    """Means and population deviations of sanitized features over the rows given."""
+    stats = rows.selectExpr(*(f"{f}(CAST({_q(c)} AS DOUBLE)) AS {f}{i}" for i, c in enumerate(features) for f in ("avg", "stddev_pop"))).first()
+    return Standardizer({c: stats[f"avg{i}"] or 0.0 for i, c in enumerate(features)},
+                        {c: stats[f"stddev_pop{i}"] or 0.0 for i, c in enumerate(features)})
+
+
 def split_flags(cfg: WaterQualityConfig = WaterQualityConfig()) -> dict[str, F.Column]:
     """Boolean split columns; a null year is in no split.
 

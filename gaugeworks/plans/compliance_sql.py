@@ -299,3 +299,37 @@ calendar AS (
 )
 SELECT c.city, c.month FROM calendar c
 WHERE NOT EXISTS (SELECT 1 FROM months m WHERE m.city IS NOT DISTINCT FROM c.city AND m.month = c.month)"""
+
+UPLOAD_REVISION_REPORT = RECORDS_CTE + f""",
+versions AS (SELECT file_id, lag(file_id) OVER (PARTITION BY file_path ORDER BY uploaded_at, file_id) AS previous_file_id FROM upload_files),
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY file_id, date, {', '.join(_MEASURES)} ORDER BY row_id) AS copy FROM all_records
+),
+kept AS (
+  SELECT v.file_id, count(*) AS n FROM versions v JOIN numbered a ON a.file_id = v.file_id
+  JOIN numbered b ON b.file_id = v.previous_file_id AND b.copy = a.copy AND b.date IS NOT DISTINCT FROM a.date
+       AND {' AND '.join(f'b.{m} IS NOT DISTINCT FROM a.{m}' for m in _MEASURES)}
+  GROUP BY v.file_id
+),
+sizes AS (SELECT file_id, count(*) AS n, avg(overall_compliance) AS score FROM all_records GROUP BY file_id)
+SELECT v.file_id, v.previous_file_id, coalesce(k.n, 0) AS lines_kept, coalesce(a.n, 0) - coalesce(k.n, 0) AS lines_added,
+       coalesce(b.n, 0) - coalesce(k.n, 0) AS lines_removed, b.score AS overall_before, a.score AS overall_after
+FROM versions v LEFT JOIN kept k ON k.file_id = v.file_id LEFT JOIN sizes a ON a.file_id = v.file_id
+     LEFT JOIN sizes b ON b.file_id = v.previous_file_id
+WHERE v.previous_file_id IS NOT NULL"""
+
+BREACH_STREAKS = RECORDS_CTE + """,
+months AS (
+  SELECT city, CAST(date_trunc('month', date) AS DATE) AS month, avg(overall_compliance) AS figure, sum(overall_compliance) AS total,
+         count(overall_compliance) AS n
+  FROM records WHERE date IS NOT NULL GROUP BY ALL HAVING count(overall_compliance) > 0
+),
+marked AS (
+  SELECT m.*, figure < t.minimum AS breach, max(month) OVER (PARTITION BY city) AS latest,
+         lag(month) OVER w IS DISTINCT FROM CAST(month - INTERVAL 1 MONTH AS DATE) OR NOT lag(figure < t.minimum) OVER w AS starts
+  FROM months m, thresholds t WHERE t.metric = 'environmental_impact_score' WINDOW w AS (PARTITION BY city ORDER BY month)
+),
+runs AS (SELECT *, count(*) FILTER (WHERE starts) OVER (PARTITION BY city ORDER BY month) AS run FROM marked WHERE breach)
+SELECT city, min(month) AS first_month, max(month) AS last_month, CAST(count(*) AS INTEGER) AS n_months,
+       sum(total) / sum(n) AS avg_overall_compliance, max(month) = any_value(latest) AS ongoing
+FROM runs GROUP BY city, run"""

@@ -36,7 +36,7 @@ BUCKET_COL = "path_bucket"
 
 # Version of the target table's layout; part of the default target location, so a
 # changed layout starts a new table instead of resuming an old one.
-TARGET_LAYOUT = "records-v2"
+TARGET_LAYOUT = "records-v3"
 
 
 def _bucket(path: F.Column, buckets: int) -> F.Column:
@@ -70,8 +70,9 @@ def apply_uploads(spark: SparkSession, compliance_rows: DataFrame, upload_files:
                   batches_per_pass: int | None = None) -> DataFrame:
     """Apply every upload not yet committed to ``target`` and return the target table.
 
-    Uploads are committed by ``file_id``, so one that comes late counts whatever
-    its date. For every path with a new upload, the rows of the path's latest
+    Uploads are committed by ``file_id`` with the number of their delivered lines.
+    One that comes late counts whatever its date, and one whose lines arrive
+    later is applied again. For every path with a new upload, the rows of the path's latest
     upload in the whole manifest replace what is stored; applying an upload
     again, or after a stop, therefore gives the same table. ``replay`` applies
     all uploads anew.
@@ -82,7 +83,12 @@ def apply_uploads(spark: SparkSession, compliance_rows: DataFrame, upload_files:
     """
     log_path = f"{target}_commits"
     done = None if replay else _read_target(spark, log_path)
-    pending = upload_files if done is None else upload_files.join(done.select("file_id").distinct(), "file_id", "left_anti")
+    delivered = compliance_rows.groupBy("file_id").agg(F.count("*").alias("delivered"))
+    pending = upload_files.join(delivered, "file_id", "left").na.fill(0, ["delivered"])
+    if done is not None:
+        committed = done.groupBy("file_id").agg(F.max("delivered").alias("committed"))
+        pending = pending.join(committed, "file_id", "left").where("committed IS NULL OR delivered > committed").drop("committed")
+    pending = pending.checkpoint()
     keyed = pending.withColumn("_batch", F.date_format(F.date_trunc(period, "uploaded_at"), "yyyy-MM-dd HH:mm:ss"))
     batches = [r["_batch"] for r in keyed.select("_batch").distinct().orderBy("_batch").collect()]
     latest = latest_uploads(upload_files)
@@ -101,7 +107,7 @@ def apply_uploads(spark: SparkSession, compliance_rows: DataFrame, upload_files:
         content = new.checkpoint(eager=True)
         (content.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BUCKET_COL).parquet(target))
-        files.select("file_id").write.mode("append").parquet(log_path)
+        files.select("file_id", "delivered").write.mode("append").parquet(log_path)
     # A bucket that a re-upload without lines has emptied keeps its files; its rows no longer count.
     current = latest.select("file_path", F.col("file_id").alias("_current"))
     return (spark.read.parquet(target).join(bounded_broadcast(current), "file_path", "left")

@@ -28,10 +28,13 @@ from gaugeworks.operators import models as mx
 from gaugeworks.operators.features import ID_COL
 from gaugeworks.operators.ordering import global_position
 from gaugeworks.operators.saved_runs import SavedRun, UnknownRunError, load_run, save_run
-from gaugeworks.session import output_dir
+from gaugeworks.session import output_dir, table_path
 from gaugeworks.sources.sinks import write_run_scoped
 from gaugeworks.sources.tables import parameter_row as parameter_row_op
-from gaugeworks.sources.tables import read_table
+from gaugeworks.sources.tables import read_source, read_table
+
+# Inputs of the training job, and whether it needs them.
+INPUTS = {"observations": True, "norm_params": True, "met_annual": False, "soil_annual": False}
 
 DEFAULT = WaterQualityConfig()
 HOLDOUT = replace(DEFAULT, holdout_validation=True, fit_scaler_on="train")
@@ -44,6 +47,11 @@ def observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fx.ingest_observations(read_table(spark, tables_dir, "observations"))
 
 
+def load_input(spark: SparkSession, tables_dir: str, name: str, path: str | None = None) -> DataFrame | None:
+    """One input of the training job, from its own ``path`` or the folder of tables."""
+    return read_source(spark, path or table_path(tables_dir, name), required=INPUTS[name])
+
+
 def side_tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame | None, DataFrame | None]:
     """The optional yearly side tables; an absent one is skipped with a warning."""
     met = read_table(spark, tables_dir, "met_annual", required=False)

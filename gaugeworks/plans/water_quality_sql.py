@@ -173,3 +173,67 @@ SELECT Target_Group, target, avg(actual) AS mean,
        count(actual) AS n_train
 FROM (SELECT Target_Group, target, CASE WHEN "Year" <= 2020 AND complete THEN actual END AS actual FROM target_long)
 GROUP BY Target_Group, target"""
+
+_MEANS = [t for g, ts in target_groups() if g.endswith("_mean") for t in ts]
+
+
+def _finite(c: str) -> str:
+    return f"CASE WHEN {_is_nan(c)} OR isinf({c}) THEN NULL ELSE {c} END"
+
+
+WATER_QUALITY_TRENDS = f"""WITH long AS (
+  {' UNION ALL '.join(f'''SELECT station, '{t}' AS target, "Year" AS year, {_finite(t)} AS value FROM observations''' for t in _MEANS)}
+),
+yearly AS (SELECT station, target, year, median(value) AS value FROM long WHERE value IS NOT NULL AND year IS NOT NULL GROUP BY ALL),
+sizes AS (SELECT station, target, count(*) AS n FROM yearly GROUP BY ALL),
+ties AS (
+  SELECT station, target, sum(t * (t - 1) * (2 * t + 5)) AS tied
+  FROM (SELECT station, target, count(*) AS t FROM yearly GROUP BY station, target, value) GROUP BY ALL
+),
+pairs AS (
+  SELECT a.station, a.target, median((b.value - a.value) / (b.year - a.year)) AS slope, sum(sign(b.value - a.value)) AS s
+  FROM yearly a JOIN yearly b ON a.station = b.station AND a.target = b.target AND a.year < b.year GROUP BY ALL
+)
+SELECT z.station, z.target, CAST(z.n AS INTEGER) AS n_years, p.slope AS slope_per_year, CAST(p.s AS INTEGER) AS s,
+       CASE WHEN p.s = 0 THEN 0.0 ELSE (p.s - sign(p.s)) / sqrt((z.n * (z.n - 1) * (2 * z.n + 5) - t.tied) / 18) END AS z
+FROM sizes z JOIN ties t USING (station, target) LEFT JOIN pairs p USING (station, target)"""
+
+FEATURE_DRIFT_REPORT = _KEPT_WIDE + f""",
+long AS (
+  {' UNION ALL '.join(f"""SELECT obs_id, "Year", '{c}' AS feature, {_finite(c)} AS value FROM kept_wide""" for c in _CANDIDATES)}
+),
+split AS (
+  SELECT feature, value, "Year" <= 2020 AS train, "Year" BETWEEN 2021 AND 2025 AS test FROM long
+  WHERE "Year" <= 2025 AND feature IN (SELECT feature FROM features)
+),
+stats AS (
+  SELECT feature, avg(CASE WHEN value IS NULL THEN 1.0 ELSE 0 END) FILTER (WHERE train) AS missing_train,
+         avg(CASE WHEN value IS NULL THEN 1.0 ELSE 0 END) FILTER (WHERE test) AS missing_test,
+         avg(value) FILTER (WHERE train) AS mean_train, avg(value) FILTER (WHERE test) AS mean_test,
+         stddev_pop(value) FILTER (WHERE train) AS sd, min(value) FILTER (WHERE train) = max(value) FILTER (WHERE train) AS constant,
+         count(value) FILTER (WHERE train) AS na, count(value) FILTER (WHERE test) AS nb
+  FROM split GROUP BY feature
+),
+running AS (
+  SELECT feature, count(*) FILTER (WHERE train) OVER w AS a, count(*) FILTER (WHERE test) OVER w AS b
+  FROM split WHERE value IS NOT NULL WINDOW w AS (PARTITION BY feature ORDER BY value RANGE UNBOUNDED PRECEDING)
+),
+gaps AS (SELECT r.feature, max(abs(a / na - b / nb)) AS ks FROM running r JOIN stats s ON r.feature = s.feature WHERE na > 0 AND nb > 0 GROUP BY ALL)
+SELECT s.feature, missing_train, missing_test, mean_train, mean_test,
+       CASE WHEN NOT constant THEN (mean_test - mean_train) / sd END AS shift, g.ks
+FROM stats s LEFT JOIN gaps g ON s.feature = g.feature"""
+
+SELECT_BEST_FEATURES = _SANITIZED + _TARGETS[len(_KEPT):] + """,
+joined AS (
+  SELECT t.Target_Group, t.target, s.feature, CAST(s.value AS DOUBLE) AS x, t.actual AS y
+  FROM target_long t JOIN sanitized s ON t.obs_id = s.obs_id WHERE t."Year" <= 2020 AND t.complete
+),
+scores AS (
+  SELECT Target_Group, target, feature,
+         CASE WHEN count(*) < 3 OR min(x) = max(x) OR min(y) = max(y) THEN 0.0
+              ELSE corr(x, y) ** 2 / (1 - corr(x, y) ** 2) * (count(*) - 2) END AS f_score
+  FROM joined GROUP BY ALL
+)
+SELECT Target_Group, target, CAST(rank AS INTEGER) AS rank, feature, f_score
+FROM (SELECT s.*, row_number() OVER (PARTITION BY target ORDER BY f_score DESC, f.position) AS rank FROM scores s JOIN features f USING (feature))
+WHERE rank <= 15"""

@@ -29,11 +29,15 @@ def read_source(spark: SparkSession, path: str, *, required: bool = True, fmt: s
     """Read one source; ``None`` for an optional source that is absent or unreadable.
 
     Resolving the schema already touches the files, so an absent path is found
-    here and not in the middle of a job.
+    here and not in the middle of a job. An optional source is also read to its
+    end once, because damage inside a file would only show in the job that
+    depends on it.
     """
     try:
         df = spark.read.format(fmt).options(**options).load(path)
         _ = df.schema
+        if not required:
+            df.agg(F.bit_xor(F.xxhash64(*df.columns))).first()
         return df
     except (PySparkException, Py4JJavaError) as exc:
         if required:

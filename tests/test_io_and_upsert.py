@@ -152,3 +152,13 @@ def test_later_upload_of_a_committed_year_is_applied(spark, tmp_path):
     left = apply([*files, tuple(empty[c] for c in schema.names)])
     assert sorted(r.row_id for r in left.collect()) == sorted(
         r.row_id for r in fresh.join(t["compliance_rows"].select("row_id", "file_id").distinct(), "row_id").collect() if r.file_id not in gone)
+
+
+def test_lines_that_arrive_after_their_file_was_committed(spark, tmp_path):
+    t = tables(spark)
+    rows, target = t["compliance_rows"], str(tmp_path / "records")
+    apply = lambda lines: upsert.apply_uploads(spark, lines, t["upload_files"], t["sites"], target)
+    before = apply(rows.where("row_id % 3 > 0")).count()
+    expect = uploads.compliance_records(rows, t["upload_files"], t["sites"])
+    got = apply(rows)
+    assert before < got.count() and got.exceptAll(expect).count() == 0 and expect.exceptAll(got).count() == 0
