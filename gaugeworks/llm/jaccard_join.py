@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,15 +16,10 @@ from gaugeworks.llm.sequences import LOWER_ASCII, NOT_SPACE, RunHashes, Texts, l
 
 GRAM_WORDS = 5
 PERCENT = 75
-BLOCK_GRAMS = 4
-BLOCKS = 61
-"""Each block holds the documents that agree in ``BLOCK_GRAMS`` least n-grams. Two sets at 75 %
-similarity meet in none with a chance of (1 - 0.75 ** 4) ** 61, one in ten billion; a passage
-that makes up a third of two documents brings them together in one block of eighty."""
-SKETCH_BITS = BLOCK_GRAMS * BLOCKS
-SKETCH_APART = 72
-"""One bit of each least n-gram makes a sketch. Two sets at 75 % similarity differ in 31 of the 244 bits
-on average, and in more than ``SKETCH_APART`` with a chance of one in ten billion."""
+SAMPLE_DOCUMENTS = 4000
+COMMON_GRAMS = 200_000
+"""So many documents show which n-grams are common, and at most so many of those are remembered. They only set the order
+in which n-grams are compared: any order finds every link, but this one makes few pairs without a link."""
 COLUMN_BLOCKS = 4
 
 
@@ -50,34 +44,70 @@ def gram_sets(column: pa.Array, gram: int) -> tuple[np.ndarray, np.ndarray]:
     return grams, np.searchsorted(text, np.arange(len(column) + 1))
 
 
-def _signatures(docs: DataFrame, gram: int, blocks: int) -> DataFrame:
-    """Per document: size of its set, ``node`` that equal sets share, and the keys of the first ``blocks`` blocks it is in."""
-    salts = mix(np.arange(1, BLOCK_GRAMS * blocks + 2, dtype=np.uint64)) | np.uint64(1)
-    narrow = (salts >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+def _size_and_node(docs: DataFrame, gram: int) -> DataFrame:
+    """Per document: size of its set, and ``node``, a hash that only equal sets share; null without a set."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (part for batch in batches for part in slices(batch, 2)):
             grams, first = gram_sets(part.column(2), gram)
-            some = np.flatnonzero(np.diff(first))
-            sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(grams ^ salts[0]))])
-            node = mix(sums[first[1:]] - sums[first[:-1]] + np.diff(first).astype(np.uint64))
-            short = (mix(grams) >> np.uint64(32)).astype(np.uint32)
-            keys = np.zeros((blocks, len(some)), np.uint64)
-            sketch = np.zeros((-(-SKETCH_BITS // 64), len(some)), np.uint64)
-            for j in range(BLOCK_GRAMS * blocks if len(some) else 0):
-                least = np.minimum.reduceat((short ^ narrow[-1 - j]) * narrow[j], first[some])
-                sketch[j // 64] |= (mix(least.astype(np.uint64)) & np.uint64(1)) << np.uint64(j % 64)
-                keys[j // BLOCK_GRAMS] = mix(keys[j // BLOCK_GRAMS] + least + salts[j])
-            keys = keys.T
-            at = np.searchsorted(some, np.arange(part.num_rows + 1)) * blocks
-            yield pa.RecordBatch.from_arrays(
-                [part.column(0), part.column(1), pa.array(np.diff(first), pa.int64()), pa.array(node.view(np.int64)),
-                 list_array(at, keys.ravel().view(np.int64), pa.int64()),
-                 list_array(np.searchsorted(some, np.arange(part.num_rows + 1)) * len(sketch), sketch.T.ravel().view(np.int64), pa.int64())],
-                ["id", "doc", "n", "node", "keys", "sketch"])
+            size = np.diff(first)
+            yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(size, pa.int64()),
+                                              pa.array(_nodes(grams, first), pa.int64(), mask=size == 0)], ["id", "doc", "n", "node"])
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(run, f"id {kind}, doc bigint, n bigint, node bigint, keys array<bigint>, sketch array<bigint>")
+    return docs.mapInArrow(run, f"id {kind}, doc bigint, n bigint, node bigint")
+
+
+def _nodes(grams: np.ndarray, first: np.ndarray) -> np.ndarray:
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(grams))])
+    return mix(sums[first[1:]] - sums[first[:-1]] + np.diff(first).astype(np.uint64)).view(np.int64)
+
+
+def _common(docs: DataFrame, gram: int) -> tuple[np.ndarray, np.ndarray]:
+    """N-grams that several documents of a bounded sample share, sorted, and in how many they are."""
+    total = docs.count()
+    some = docs.sample(min(1.0, SAMPLE_DOCUMENTS / max(total, 1)), seed=1).limit(2 * SAMPLE_DOCUMENTS)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (part for batch in batches for part in slices(batch, 0)):
+            yield pa.RecordBatch.from_arrays([pa.array(gram_sets(part.column(0), gram)[0].view(np.int64))], ["gram"])
+
+    counts = some.select("text").mapInArrow(run, "gram bigint").groupBy("gram").count().where("count > 1")
+    found = counts.orderBy(F.desc("count"), "gram").limit(COMMON_GRAMS).toArrow()
+    grams, count = found["gram"].to_numpy().view(np.uint64), found["count"].to_numpy()
+    order = np.argsort(grams)
+    return grams[order], count[order]
+
+
+def _incidence(docs: DataFrame, gram: int, percent: int) -> DataFrame:
+    """The part of the sets by n-grams matrix that any link must touch: ``gram``, ``node``, ``n`` and ``place``.
+
+    In one order of all n-grams, rare ones first, two linked sets of n and m share one of their first n - 0.75 n + 1 and
+    m - 0.75 m + 1 (at 75 %). ``place`` is the n-gram's number in that order within the set.
+    """
+    common, counts = _common(docs, gram)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (part for batch in batches for part in slices(batch, 0)):
+            grams, first = gram_sets(part.column(0), gram)
+            node, which = np.unique(_nodes(grams, first), return_index=True)  # equal sets once
+            size = np.diff(first)
+            text = np.repeat(np.arange(part.num_rows), size)
+            often = np.zeros(len(grams), np.int64)
+            if len(common):
+                at = np.searchsorted(common, grams).clip(max=len(common) - 1)
+                often = np.where(common[at] == grams, counts[at], 0)
+            order = np.lexsort((grams, often, text))
+            place = np.arange(len(grams)) - first[text]
+            need = -(-percent * size // 100)
+            row = np.full(part.num_rows, -1)
+            row[which] = np.arange(len(node))
+            kept = np.flatnonzero((place <= (size - need)[text]) & (row[text] >= 0))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(grams[order][kept].view(np.int64)), pa.array(node[row[text[kept]]]), pa.array(size[text[kept]], pa.int32()),
+                 pa.array(place[kept], pa.int32())], ["gram", "node", "n", "place"])
+
+    return docs.select("text").mapInArrow(run, "gram bigint, node bigint, n int, place int")
 
 
 def _sets(docs: DataFrame, gram: int) -> DataFrame:
@@ -107,21 +137,18 @@ def shared_enough(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return shared >= need
 
 
-def _near(a: str, b: str) -> Column:
-    """Whether two sketches are so close that their sets can be similar enough."""
-    apart = [F.bit_count(F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i)))) for i in range(-(-SKETCH_BITS // 64))]
-    return reduce(Column.__add__, apart) <= SKETCH_APART
+def _possible(a: str, b: str, percent: int) -> Column:
+    """Whether two sets can still overlap enough if ``gram`` is the first n-gram that they share."""
+    left = F.least(F.col(f"{a}n") - F.col(f"{a}place"), F.col(f"{b}n") - F.col(f"{b}place"))
+    return left * (100 + percent) >= (F.col(f"{a}n") + F.col(f"{b}n")) * percent
 
 
 def _grouped(docs: DataFrame, text: str, key: str, gram: int, percent: int) -> DataFrame:
     """Per row: ``id``, ``doc`` (a hash of key and text), ``n`` and ``first``, the id and doc that stand for its group."""
     slim = docs.select(F.col(key).alias("id"), F.xxhash64(F.col(key), F.col(text)).alias("doc"), F.col(text).alias("text"))
-    nodes = (_signatures(slim, gram, BLOCKS).where("n > 0").groupBy("node")
-             .agg(F.min(F.struct("id", "doc", "keys", "sketch")).alias("of"), F.max("n").alias("n")).checkpoint())
-    blocks = nodes.select(F.explode("of.keys").alias("block"), "node", "n")
-    crowded = blocks.groupBy("block").agg(F.min("node").alias("lead"), F.max("node").alias("last")).where("lead != last")
-    sketches = nodes.select("node", F.col("of.sketch").alias("sketch"))
-    members = blocks.join(crowded.select("block", "lead"), "block").join(sketches, "node").checkpoint()
+    known = _size_and_node(slim, gram).checkpoint()
+    nodes = known.where("n > 0").groupBy("node").agg(F.min(F.struct("id", "doc")).alias("of"))
+    members = _crowded(_incidence(slim, gram, percent)).checkpoint()
     wanted = nodes.select("node", "of.doc").join(members.select("node").distinct(), "node")
     # Repeated rows go where the join has put them, before texts become the larger sets.
     sets = _sets(slim.select("doc", "text").join(wanted, "doc").dropDuplicates(["doc"]), gram).checkpoint()
@@ -135,24 +162,29 @@ def _grouped(docs: DataFrame, text: str, key: str, gram: int, percent: int) -> D
         side = lambda name: sets.select(F.col("node").alias(name), F.col("grams").alias(f"grams_{name}"))
         return pairs.join(side("a"), "a").join(side("b"), "b").where(similar("grams_a", "grams_b")).select("a", "b").checkpoint()
 
-    led = members.where("node != lead").join(sketches.select(F.col("node").alias("lead"), F.col("sketch").alias("sketch_b")), "lead")
-    links = linked(led.where(_near("sketch", "sketch_b")).select(F.col("lead").alias("a"), F.col("node").alias("b")).distinct())
+    led = members.where(F.col("node") != F.col("lead.node")).where(_possible("", "lead.", percent))
+    links = linked(led.select(F.col("lead.node").alias("a"), F.col("node").alias("b")).distinct())
     labels = components(links)
-    apart = members.join(labels, "node", "left").select("block", "node", "n", "sketch", F.coalesce("label", "node").alias("label"))
-    mixed = apart.groupBy("block").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x != y").select("block")
-    apart = apart.join(mixed, "block", "left_semi")
-    other = apart.select("block", *(F.col(c).alias(f"{c}_b") for c in ("node", "n", "sketch", "label")))
-    rest = (apart.join(other, "block").where((F.col("label") < F.col("label_b")) & _near("sketch", "sketch_b"))
-            .where(F.least("n", "n_b") * 100 >= F.greatest("n", "n_b") * percent)
-            .select(F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b")).distinct())
+    apart = members.drop("lead").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    mixed = apart.groupBy("gram").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x != y").select("gram")
+    apart = apart.join(mixed, "gram", "left_semi")
+    other = apart.select("gram", *(F.col(c).alias(f"other_{c}") for c in ("node", "n", "place", "label")))
+    rest = (apart.join(other, "gram").where((F.col("label") < F.col("other_label")) & _possible("", "other_", percent))
+            .select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b")).distinct())
     more = linked(rest)
     if not more.isEmpty():
         labels = components(links.unionByName(more))
-    grouped = nodes.select("node", F.struct("of.id", "of.doc").alias("of")).join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    grouped = nodes.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     first = grouped.groupBy("label").agg(F.min("of").alias("first"))
     whole = grouped.select("node", "label").join(first, "label").select("node", "first")
-    return (_signatures(slim, gram, 0).select("id", "doc", "n", F.when(F.col("n") > 0, F.col("node")).alias("node")).join(whole, "node", "left")
-            .select("id", "doc", "n", F.when(F.col("n") > 0, F.col("first")).otherwise(F.struct("id", "doc")).alias("first")))
+    return known.join(whole, "node", "left").select("id", "doc", "n", F.coalesce("first", F.struct("id", "doc")).alias("first"))
+
+
+def _crowded(incidence: DataFrame) -> DataFrame:
+    """Entries of n-grams that several sets have, once each, with the entry that leads the n-gram: the least node's."""
+    same = Window.partitionBy("gram")
+    marked = incidence.withColumns({"lead": F.min(F.struct("node", "n", "place")).over(same), "last": F.max("node").over(same)})
+    return marked.where(F.col("last") != F.col("lead.node")).drop("last").dropDuplicates(["gram", "node"])
 
 
 def similar_groups(docs: DataFrame, text: str = "text", key: str = "doc_id", gram: int = GRAM_WORDS,
@@ -164,10 +196,12 @@ def similar_groups(docs: DataFrame, text: str = "text", key: str = "doc_id", gra
     least key that links lead to. Texts that are null or have no word have no
     set and stand alone.
 
-    Equal sets count as one node, however many documents have them. Blocks are
-    the documents that agree in some least n-grams. In each, all nodes are first
-    compared with one of them. That joins most near copies, so that afterwards
-    only nodes of a block that are still apart are compared with each other.
+    Equal sets count as one node, however many documents have them. Candidates
+    come from the incidence of nodes and n-grams, of which only each node's
+    rarest n-grams matter. All nodes with an n-gram are first compared with one
+    of them. That joins most near copies, so that afterwards only nodes that are
+    still apart are compared with each other. A pair is dropped when the n-grams
+    after the one it shares can't bring it to the overlap that its sizes ask for.
     """
     return _grouped(docs, text, key, gram, percent).select(
         F.col("id").alias(key), F.col("n").alias("n_shingles"), F.col("first.id").alias("component_id"))
