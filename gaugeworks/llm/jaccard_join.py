@@ -21,6 +21,11 @@ COMMON_GRAMS = 200_000
 """So many documents show which n-grams are common, and at most so many of those are remembered. They only set the order
 in which n-grams are compared: any order finds every link, but this one makes few pairs without a link."""
 COLUMN_BLOCKS = 4
+MAP_WORDS = 16
+"""64-bit words of a set's bit map, which has a bit for every hash that some n-gram of the set falls on."""
+
+LEAD_ROUNDS = 2
+"""Rounds in which every set is compared with a single other one, before all that are still apart are compared."""
 
 
 def gram_sets(column: pa.Array, gram: int) -> tuple[np.ndarray, np.ndarray]:
@@ -45,17 +50,21 @@ def gram_sets(column: pa.Array, gram: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _size_and_node(docs: DataFrame, gram: int) -> DataFrame:
-    """Per document: size of its set, and ``node``, a hash that only equal sets share; null without a set."""
+    """Per document: size of its set, ``node``, a hash that only equal sets share (null without a set), and its bit map."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (part for batch in batches for part in slices(batch, 2)):
             grams, first = gram_sets(part.column(2), gram)
             size = np.diff(first)
-            yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(size, pa.int64()),
-                                              pa.array(_nodes(grams, first), pa.int64(), mask=size == 0)], ["id", "doc", "n", "node"])
+            bits = np.zeros((part.num_rows, 64 * MAP_WORDS), bool)
+            bits[np.repeat(np.arange(part.num_rows), size), mix(grams) % np.uint64(64 * MAP_WORDS)] = True
+            maps = np.packbits(bits, axis=1).view(np.int64).ravel()
+            yield pa.RecordBatch.from_arrays(
+                [part.column(0), part.column(1), pa.array(size, pa.int64()), pa.array(_nodes(grams, first), pa.int64(), mask=size == 0),
+                 list_array(np.arange(part.num_rows + 1) * MAP_WORDS, maps, pa.int64())], ["id", "doc", "n", "node", "map"])
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(run, f"id {kind}, doc bigint, n bigint, node bigint")
+    return docs.mapInArrow(run, f"id {kind}, doc bigint, n bigint, node bigint, map array<bigint>")
 
 
 def _nodes(grams: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -143,48 +152,77 @@ def _possible(a: str, b: str, percent: int) -> Column:
     return left * (100 + percent) >= (F.col(f"{a}n") + F.col(f"{b}n")) * percent
 
 
-def _grouped(docs: DataFrame, text: str, key: str, gram: int, percent: int) -> DataFrame:
-    """Per row: ``id``, ``doc`` (a hash of key and text), ``n`` and ``first``, the id and doc that stand for its group."""
-    slim = docs.select(F.col(key).alias("id"), F.xxhash64(F.col(key), F.col(text)).alias("doc"), F.col(text).alias("text"))
-    known = _size_and_node(slim, gram).checkpoint()
-    nodes = known.where("n > 0").groupBy("node").agg(F.min(F.struct("id", "doc")).alias("of"))
-    members = _crowded(_incidence(slim, gram, percent)).checkpoint()
-    wanted = nodes.select("node", "of.doc").join(members.select("node").distinct(), "node")
-    # Repeated rows go where the join has put them, before texts become the larger sets.
-    sets = _sets(slim.select("doc", "text").join(wanted, "doc").dropDuplicates(["doc"]), gram).checkpoint()
+def _fitting(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` whose bit maps allow a link: each bit that one set lacks is an n-gram that it lacks."""
+    for side in "ab":
+        pairs = pairs.join(nodes.select(F.col("node").alias(side), F.col("n").alias(f"n{side}"), F.col("map").alias(f"map{side}")), side)
+    own = lambda x, y: sum((F.bit_count(F.get(x, F.lit(i)).bitwiseAND(F.bitwise_not(F.get(y, F.lit(i))))) for i in range(MAP_WORDS)), F.lit(0))
+    shared = F.least(F.col("na") - own("mapa", "mapb"), F.col("nb") - own("mapb", "mapa"))
+    return pairs.where(shared * (100 + percent) >= (F.col("na") + F.col("nb")) * percent).select("a", "b").checkpoint()
+
+
+def _linked(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, gram: int, percent: int) -> DataFrame:
+    """The pairs of nodes whose sets overlap enough."""
+    pairs = _fitting(pairs, nodes, percent)
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "of.doc"), "node")
+    # Repeated rows go before texts become the larger sets.
+    sets = _sets(docs.select("doc", "text").join(wanted, "doc").dropDuplicates(["doc"]), gram).checkpoint()
 
     @F.pandas_udf(T.BooleanType())
     def similar(a: pd.Series, b: pd.Series) -> pd.Series:
         return pd.Series([shared_enough(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), percent)
                           for x, y in zip(a, b)], dtype=bool)
 
-    def linked(pairs: DataFrame) -> DataFrame:
-        side = lambda name: sets.select(F.col("node").alias(name), F.col("grams").alias(f"grams_{name}"))
-        return pairs.join(side("a"), "a").join(side("b"), "b").where(similar("grams_a", "grams_b")).select("a", "b").checkpoint()
-
-    led = members.where(F.col("node") != F.col("lead.node")).where(_possible("", "lead.", percent))
-    links = linked(led.select(F.col("lead.node").alias("a"), F.col("node").alias("b")).distinct())
-    labels = components(links)
-    apart = members.drop("lead").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    mixed = apart.groupBy("gram").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x != y").select("gram")
-    apart = apart.join(mixed, "gram", "left_semi")
-    other = apart.select("gram", *(F.col(c).alias(f"other_{c}") for c in ("node", "n", "place", "label")))
-    rest = (apart.join(other, "gram").where((F.col("label") < F.col("other_label")) & _possible("", "other_", percent))
+    side = lambda name: sets.select(F.col("node").alias(name), F.col("grams").alias(f"grams_{name}"))
+    return pairs.join(side("a"), "a").join(side("b"), "b").where(similar("grams_a", "grams_b")).select("a", "b").checkpoint()
+
+
+def _led(members: DataFrame, turn: int, percent: int) -> DataFrame:
+    """For every node, one other to compare it with: of those that lead one of its n-grams, the first in this turn's order."""
+    entry = F.struct(F.xxhash64("node", F.lit(turn)).alias("order"), "node", "n", "place", "label")
+    led = members.withColumn("lead", F.min(entry).over(Window.partitionBy("gram")))
+    led = led.where((F.col("label") != F.col("lead.label")) & _possible("", "lead.", percent))
+    return led.groupBy("node").agg(F.min(F.struct("lead.order", "lead.node")).alias("lead")).select(
+        F.least("node", "lead.node").alias("a"), F.greatest("node", "lead.node").alias("b")).distinct()
+
+
+def _apart(members: DataFrame, percent: int) -> DataFrame:
+    """All pairs of nodes that share an n-gram, may be linked, and are in different groups so far."""
+    mixed = members.groupBy("gram").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x != y").select("gram")
+    some = members.join(mixed, "gram", "left_semi")
+    other = some.select("gram", *(F.col(c).alias(f"other_{c}") for c in ("node", "n", "place", "label")))
+    return (some.join(other, "gram").where((F.col("label") < F.col("other_label")) & _possible("", "other_", percent))
             .select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b")).distinct())
-    more = linked(rest)
-    if not more.isEmpty():
-        labels = components(links.unionByName(more))
-    grouped = nodes.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+
+
+def _grouped(docs: DataFrame, text: str, key: str, gram: int, percent: int) -> DataFrame:
+    """Per row: ``id``, ``doc`` (a hash of key and text), ``n`` and ``first``, the id and doc that stand for its group."""
+    slim = docs.select(F.col(key).alias("id"), F.xxhash64(F.col(key), F.col(text)).alias("doc"), F.col(text).alias("text"))
+    known = _size_and_node(slim, gram).checkpoint()
+    nodes = known.where("n > 0").groupBy("node").agg(F.min(F.struct("id", "doc", "n", "map")).alias("of")).select(
+        "node", "of", "of.n", "of.map").checkpoint()
+    entries = _crowded(_incidence(slim, gram, percent)).checkpoint()
+    members, links, labels = entries.withColumn("label", F.col("node")), None, None
+    for turn in range(LEAD_ROUNDS + 1):
+        pairs = _led(members, turn, percent) if turn < LEAD_ROUNDS else _apart(members, percent)
+        found = _linked(pairs, slim, nodes, gram, percent)
+        if found.isEmpty() and labels is not None:
+            continue
+        links = found if links is None else links.unionByName(found)
+        labels = components(links)
+        members = entries.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    grouped = nodes.select("node", F.struct("of.id", "of.doc").alias("of")).join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     first = grouped.groupBy("label").agg(F.min("of").alias("first"))
     whole = grouped.select("node", "label").join(first, "label").select("node", "first")
-    return known.join(whole, "node", "left").select("id", "doc", "n", F.coalesce("first", F.struct("id", "doc")).alias("first"))
+    return known.select("id", "doc", "n", "node").join(whole, "node", "left").select(
+        "id", "doc", "n", F.coalesce("first", F.struct("id", "doc")).alias("first"))
 
 
 def _crowded(incidence: DataFrame) -> DataFrame:
-    """Entries of n-grams that several sets have, once each, with the entry that leads the n-gram: the least node's."""
+    """The entries of n-grams that several sets have, once each."""
     same = Window.partitionBy("gram")
-    marked = incidence.withColumns({"lead": F.min(F.struct("node", "n", "place")).over(same), "last": F.max("node").over(same)})
-    return marked.where(F.col("last") != F.col("lead.node")).drop("last").dropDuplicates(["gram", "node"])
+    marked = incidence.withColumns({"least": F.min("node").over(same), "last": F.max("node").over(same)})
+    return marked.where("least != last").drop("least", "last").dropDuplicates(["gram", "node"])
 
 
 def similar_groups(docs: DataFrame, text: str = "text", key: str = "doc_id", gram: int = GRAM_WORDS,
@@ -198,10 +236,11 @@ def similar_groups(docs: DataFrame, text: str = "text", key: str = "doc_id", gra
 
     Equal sets count as one node, however many documents have them. Candidates
     come from the incidence of nodes and n-grams, of which only each node's
-    rarest n-grams matter. All nodes with an n-gram are first compared with one
-    of them. That joins most near copies, so that afterwards only nodes that are
-    still apart are compared with each other. A pair is dropped when the n-grams
-    after the one it shares can't bring it to the overlap that its sizes ask for.
+    rarest n-grams matter. Every node is first compared with one other. That joins
+    most near copies, so that afterwards only nodes that are still apart are
+    compared with each other. A pair is dropped early when the n-grams after the
+    one it shares, or the bits that one of the sets lacks, can't leave the
+    overlap that its sizes ask for.
     """
     return _grouped(docs, text, key, gram, percent).select(
         F.col("id").alias(key), F.col("n").alias("n_shingles"), F.col("first.id").alias("component_id"))
