@@ -24,8 +24,8 @@ COLUMN_BLOCKS = 4
 MAP_WORDS = 16
 """64-bit words of a set's bit map, which has a bit for every hash that some n-gram of the set falls on."""
 
-LEAD_ROUNDS = 2
-"""Rounds in which every set is compared with a single other one, before all that are still apart are compared."""
+LEADS = 3
+"""Every set is first compared with at most so many others. That joins most near copies before all that are still apart are compared."""
 
 
 def gram_sets(column: pa.Array, gram: int) -> tuple[np.ndarray, np.ndarray]:
@@ -152,18 +152,17 @@ def _possible(a: str, b: str, percent: int) -> Column:
     return left * (100 + percent) >= (F.col(f"{a}n") + F.col(f"{b}n")) * percent
 
 
-def _fitting(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` whose bit maps allow a link: each bit that one set lacks is an n-gram that it lacks."""
-    for side in "ab":
-        pairs = pairs.join(nodes.select(F.col("node").alias(side), F.col("n").alias(f"n{side}"), F.col("map").alias(f"map{side}")), side)
-    own = lambda x, y: sum((F.bit_count(F.get(x, F.lit(i)).bitwiseAND(F.bitwise_not(F.get(y, F.lit(i))))) for i in range(MAP_WORDS)), F.lit(0))
-    shared = F.least(F.col("na") - own("mapa", "mapb"), F.col("nb") - own("mapb", "mapa"))
-    return pairs.where(shared * (100 + percent) >= (F.col("na") + F.col("nb")) * percent).select("a", "b").checkpoint()
+def _maps_allow(a: str, b: str, percent: int) -> Column:
+    """Whether two bit maps allow a link: each bit that one set has alone is an n-gram that the other lacks."""
+    alone = lambda x, y: sum((F.bit_count(F.get(f"{x}map", F.lit(i)).bitwiseAND(F.bitwise_not(F.get(f"{y}map", F.lit(i)))))
+                              for i in range(MAP_WORDS)), F.lit(0))
+    shared = F.least(F.col(f"{a}n") - alone(a, b), F.col(f"{b}n") - alone(b, a))
+    return shared * (100 + percent) >= (F.col(f"{a}n") + F.col(f"{b}n")) * percent
 
 
 def _linked(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, gram: int, percent: int) -> DataFrame:
     """The pairs of nodes whose sets overlap enough."""
-    pairs = _fitting(pairs, nodes, percent)
+    pairs = pairs.checkpoint()
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "of.doc"), "node")
     # Repeated rows go before texts become the larger sets.
     sets = _sets(docs.select("doc", "text").join(wanted, "doc").dropDuplicates(["doc"]), gram).checkpoint()
@@ -177,22 +176,28 @@ def _linked(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, gram: int, perc
     return pairs.join(side("a"), "a").join(side("b"), "b").where(similar("grams_a", "grams_b")).select("a", "b").checkpoint()
 
 
-def _led(members: DataFrame, turn: int, percent: int) -> DataFrame:
-    """For every node, one other to compare it with: of those that lead one of its n-grams, the first in this turn's order."""
-    entry = F.struct(F.xxhash64("node", F.lit(turn)).alias("order"), "node", "n", "place", "label")
-    led = members.withColumn("lead", F.min(entry).over(Window.partitionBy("gram")))
-    led = led.where((F.col("label") != F.col("lead.label")) & _possible("", "lead.", percent))
-    return led.groupBy("node").agg(F.min(F.struct("lead.order", "lead.node")).alias("lead")).select(
+def _led(members: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """For every node, up to ``LEADS`` others to compare it with: in as many orders of all nodes, the first that leads one of its n-grams."""
+    same = Window.partitionBy("gram")
+    leads = [F.min(F.struct(F.xxhash64("node", F.lit(i)).alias("order"), "node", "n", "place")).over(same) for i in range(LEADS)]
+    led = members.withColumn("leads", F.array(*leads)).select("node", "n", "place", F.posexplode("leads").alias("turn", "lead"))
+    led = led.where((F.col("node") != F.col("lead.node")) & _possible("", "lead.", percent))
+    pairs = led.groupBy("node", "turn").agg(F.min(F.struct("lead.order", "lead.node")).alias("lead")).select(
         F.least("node", "lead.node").alias("a"), F.greatest("node", "lead.node").alias("b")).distinct()
+    for side in "ab":
+        pairs = pairs.join(nodes.select(F.col("node").alias(side), *(F.col(c).alias(f"{side}_{c}") for c in ("n", "map"))), side)
+    return pairs.where(_maps_allow("a_", "b_", percent)).select("a", "b")
 
 
-def _apart(members: DataFrame, percent: int) -> DataFrame:
+def _apart(members: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """All pairs of nodes that share an n-gram, may be linked, and are in different groups so far."""
     mixed = members.groupBy("gram").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x != y").select("gram")
-    some = members.join(mixed, "gram", "left_semi")
-    other = some.select("gram", *(F.col(c).alias(f"other_{c}") for c in ("node", "n", "place", "label")))
-    return (some.join(other, "gram").where((F.col("label") < F.col("other_label")) & _possible("", "other_", percent))
-            .select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b")).distinct())
+    some = members.join(mixed, "gram", "left_semi").join(nodes.select("node", "map"), "node")
+    other = some.select("gram", *(F.col(c).alias(f"other_{c}") for c in ("node", "n", "place", "label", "map")))
+    may_link = (F.col("some.gram") == F.col("other.gram")) & (F.col("label") < F.col("other_label")) & _possible(
+        "", "other_", percent) & _maps_allow("", "other_", percent)
+    return some.alias("some").join(other.alias("other"), may_link).select(
+        F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b")).distinct()
 
 
 def _grouped(docs: DataFrame, text: str, key: str, gram: int, percent: int) -> DataFrame:
@@ -202,15 +207,12 @@ def _grouped(docs: DataFrame, text: str, key: str, gram: int, percent: int) -> D
     nodes = known.where("n > 0").groupBy("node").agg(F.min(F.struct("id", "doc", "n", "map")).alias("of")).select(
         "node", "of", "of.n", "of.map").checkpoint()
     entries = _crowded(_incidence(slim, gram, percent)).checkpoint()
-    members, links, labels = entries.withColumn("label", F.col("node")), None, None
-    for turn in range(LEAD_ROUNDS + 1):
-        pairs = _led(members, turn, percent) if turn < LEAD_ROUNDS else _apart(members, percent)
-        found = _linked(pairs, slim, nodes, gram, percent)
-        if found.isEmpty() and labels is not None:
-            continue
-        links = found if links is None else links.unionByName(found)
-        labels = components(links)
-        members = entries.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    links = _linked(_led(entries, nodes, percent), slim, nodes, gram, percent)
+    labels = components(links)
+    members = entries.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    more = _linked(_apart(members, nodes, percent), slim, nodes, gram, percent)
+    if not more.isEmpty():
+        labels = components(links.unionByName(more))
     grouped = nodes.select("node", F.struct("of.id", "of.doc").alias("of")).join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     first = grouped.groupBy("label").agg(F.min("of").alias("first"))
     whole = grouped.select("node", "label").join(first, "label").select("node", "first")
@@ -236,8 +238,8 @@ def similar_groups(docs: DataFrame, text: str = "text", key: str = "doc_id", gra
 
     Equal sets count as one node, however many documents have them. Candidates
     come from the incidence of nodes and n-grams, of which only each node's
-    rarest n-grams matter. Every node is first compared with one other. That joins
-    most near copies, so that afterwards only nodes that are still apart are
+    rarest n-grams matter. Every node is first compared with a few others. That
+    joins most near copies, so that afterwards only nodes that are still apart are
     compared with each other. A pair is dropped early when the n-grams after the
     one it shares, or the bits that one of the sets lacks, can't leave the
     overlap that its sizes ask for.
