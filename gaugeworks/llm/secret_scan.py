@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left, bisect_right
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -44,7 +45,8 @@ def linked_spans(text: str, strong: list[tuple[int, int, int]]) -> list[tuple[in
     if not strong and not opaque:
         return []
     taken = sorted((a, b) for a, _, b in strong)
-    free = lambda a, b: not any(x < b and y > a for x, y in taken[max(0, bisect_left(taken, (a,)) - 1) : bisect_left(taken, (b,))])
+    reach = [0, *accumulate((b for _, b in taken), max)]  # the furthest end among the first spans
+    free = lambda a, b: reach[bisect_left(taken, (b,))] <= a
     opaque = [s for s in opaque if free(s[0], s[2])]
     identifiers = [(m.start(), 3, m.end()) for m in IDENTIFIER.finditer(text) if free(*m.span())]
     endpoints = [(m.start(), 5, m.end()) for m in ENDPOINT.finditer(text)]
