@@ -13,6 +13,7 @@ again.
 
 from __future__ import annotations
 
+import hashlib
 import math
 import threading
 from dataclasses import dataclass, replace
@@ -73,7 +74,8 @@ def prepare(spark: SparkSession, tables_dir: str, cfg: WaterQualityConfig = DEFA
 def observation_ingest(spark: SparkSession, tables_dir: str, *, out_path: str | None = None) -> DataFrame:
     """Stack the observation workbooks into one typed table, write it, and return key columns."""
     obs = observations(spark, tables_dir)
-    out_path = out_path or output_dir(spark, "water_quality", "observations")
+    # One table for each input folder, so that another call doesn't replace what this one returns.
+    out_path = out_path or output_dir(spark, "water_quality", f"observations-{hashlib.sha1(tables_dir.encode()).hexdigest()[:12]}")
     obs.write.mode("overwrite").parquet(out_path)
     written = spark.read.parquet(out_path)
     return written.select("obs_id", "source", "sheet_row", "station", "Year", "NDVI", "Thermal", "chla_mean")

@@ -5,8 +5,8 @@ manifest of uploads and the site list are static tables joined to the stream.
 Delivery is at-least-once: a line can arrive again, late, under the same
 ``row_id``. Both jobs keep exactly one copy per ``row_id`` with a streaming
 de-duplication whose state is keyed by ``row_id`` and spread over the shuffle
-partitions (use the RocksDB state store provider for large state). No line is
-dropped for lateness, so that state is not expired by a watermark.
+partitions. No line is dropped for lateness, so that state never expires; it is
+kept on disk, in RocksDB, and not in executor memory.
 
 Both jobs checkpoint to a folder given by the caller; restarting from it
 continues after the last committed micro-batch and gives the same final sink.
@@ -14,6 +14,9 @@ continues after the last committed micro-batch and gives the same final sink.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,6 +26,21 @@ from gaugeworks.functions.compliance import month_floor
 from gaugeworks.sources import uploads
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside keep their state in RocksDB; the session's own setting comes back afterwards."""
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(STATE_STORE) if before is None else spark.conf.set(STATE_STORE, before)
+
+
 def _deduplicated_records(spark: SparkSession, landing: str, schema: StructType, upload_files: DataFrame,
                           sites: DataFrame, max_files_per_trigger: int | None) -> DataFrame:
     reader = spark.readStream.schema(schema)
@@ -47,7 +65,8 @@ def ingest_stream(spark: SparkSession, landing: str, schema: StructType, upload_
     writer = (recs.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", sink))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    with _state_on_disk(spark):
+        return writer.start()
 
 
 def monthly_stream(spark: SparkSession, landing: str, schema: StructType, upload_files: DataFrame,
@@ -70,7 +89,8 @@ def monthly_stream(spark: SparkSession, landing: str, schema: StructType, upload
     writer = (monthly.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
               .foreachBatch(write_batch))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    with _state_on_disk(spark):
+        return writer.start()
 
 
 def run_to_end(query: StreamingQuery, timeout_s: float | None = None) -> None:
