@@ -3,152 +3,137 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from math import log
+from uuid import uuid4
 
-import numpy as np
-import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import FeatureHasher, HashingTF, Normalizer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gaugeworks.llm.sequences import NOT_SPACE, Texts, append_columns, words
-
-SAMPLE_ROWS = 6000
-"""Labelled rows, and as many unlabelled ones, that the classifiers learn from at most, about."""
-ROUNDS = 4
-TAUGHT = 0.1
-BUCKETS = 128
-CLASSES = {"letter": [*range(65, 91), *range(97, 123), *range(128, 256)], "upper": range(65, 91), "digit": range(48, 58),
-           "space": [32, *range(9, 14)], "stop": map(ord, ".,;:!?'\"()-"), "pipe": map(ord, "|/\\<>{}[]=_~"),
-           "sign": map(ord, "#$%&*+@^`")}
-_CLASS = np.zeros((len(CLASSES), 256), np.float32)
-for _row, _members in zip(_CLASS, CLASSES.values()):
-    _row[list(_members)] = 1
-
-
-def text_features(column: pa.Array) -> np.ndarray:
-    """Per text: shares of character classes, word length, share of different words and of repeated neighbours, length."""
-    texts = Texts.of(column)
-    found = words(texts, NOT_SPACE)
-    size, count = np.diff(texts.offsets), np.diff(found.first)
-    total = lambda values, first: np.diff(np.concatenate([[0.0], np.cumsum(values, dtype=np.float64)])[first])
-    shares = [total(row[texts.data], texts.offsets) / np.maximum(size, 1) for row in _CLASS]
-    text = np.repeat(np.arange(len(count)), count)
-    order = np.lexsort((found.codes, text))
-    new = np.ones(len(order), bool)
-    new[1:] = (np.diff(found.codes[order]) != 0) | (np.diff(text[order]) != 0)
-    same = np.zeros(len(order), bool)
-    same[1:] = (found.codes[1:] == found.codes[:-1]) & (text[1:] == text[:-1])
-    each = np.maximum(count, 1)
-    return np.stack([*shares, size / each / 10, total(new, found.first) / each, total(same, found.first) / each,
-                     np.log1p(count) / 5, count == 0], axis=1)
-
-
-def metadata_buckets(docs: DataFrame, columns: list[str]) -> Column:
-    """One bucket for each column's value; numbers count by their order of magnitude."""
-    def value(name: str) -> Column:
-        numeric = isinstance(docs.schema[name].dataType, T.NumericType)
-        return F.floor(F.log2(F.abs(F.col(name).cast("double")) + 1)) if numeric else F.col(name).cast("string")
-
-    return F.array(*(F.pmod(F.xxhash64(F.lit(c), value(c)), F.lit(BUCKETS)).cast("int") for c in columns))
-
-
-def logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1.0) -> np.ndarray:
-    """Weights of a ridge-penalised logistic regression, the intercept last, by Newton's method."""
-    x = np.column_stack([x, np.ones(len(x))])
-    weights, ridge = np.zeros(x.shape[1]), np.full(x.shape[1], penalty)
-    ridge[-1] = 1e-6
-    for _ in range(25):
-        p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.diag(ridge), x.T @ (y - p) - ridge * weights)
-        weights += step
-        if np.abs(step).max() < 1e-6:
-            break
-    return weights
+from gaugeworks.session import output_dir
+
+ROUNDS = 3
+SURE = 0.95
+"""A document teaches the other view when its own view gives one value at least this probability."""
+TEXT_BUCKETS = 1 << 12
+METADATA_BUCKETS = 1 << 10
+METADATA = ("source", "lang", "n_chars")
+TOKEN_BREAK = r"\s+|(?<=[^\p{Punct}])(?=\p{Punct})"
+"""Ends words and begins runs of punctuation, which so count as words of their own."""
+VIEWS = {"text_view": 1e-4, "metadata_view": 5e-3}
+"""Penalty on the weights of each view; a few values tell less than many words, and must not look sure by chance."""
+
+
+def _metadata_value(docs: DataFrame, name: str) -> Column:
+    """A column's value as text; numbers count by their order of magnitude, null as a value of its own."""
+    column = F.col(f"`{name}`")
+    if isinstance(docs.schema[name].dataType, T.NumericType):
+        column = F.floor(F.log2(F.abs(column.cast("double")) + 1))
+    return F.coalesce(column.cast("string"), F.lit(""))
+
+
+def views(docs: DataFrame, text: str, metadata: tuple[str, ...], *kept: Column) -> DataFrame:
+    """The columns ``kept``, how often each word occurs in the text, and the metadata, the last two as hashed vectors."""
+    values = [_metadata_value(docs, name).alias(f"value_{i}") for i, name in enumerate(metadata)]
+    tokens = F.split(F.lower(F.coalesce(F.col(f"`{text}`"), F.lit(""))), TOKEN_BREAK).alias("tokens")
+    found = docs.select(*kept, tokens, *values)
+    found = HashingTF(inputCol="tokens", outputCol="counts", numFeatures=TEXT_BUCKETS).transform(found)
+    found = Normalizer(inputCol="counts", outputCol="text_view").transform(found)
+    names = [f"value_{i}" for i in range(len(metadata))]
+    found = FeatureHasher(inputCols=names, outputCol="metadata_view", numFeatures=METADATA_BUCKETS).transform(found)
+    return found.drop("tokens", "counts", *names)
 
 
 @dataclass
 class Classifier:
-    """Weights of both views, and how their margins combine to a calibrated probability."""
+    """A model for each view and one that calibrates their margins together; without models, one probability for all."""
 
-    text: np.ndarray
-    metadata: np.ndarray
-    combined: np.ndarray
+    text: LogisticRegressionModel | None = None
+    metadata: LogisticRegressionModel | None = None
+    combined: LogisticRegressionModel | None = None
+    chance: float = 0.5
 
 
-def _margin(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    return x @ weights[:-1] + weights[-1]
+def _fitted(rows: DataFrame, features: str, label: Column, penalty: float) -> LogisticRegressionModel:
+    rows = rows.select(F.col(features), label.alias("label")).where("label IS NOT NULL")
+    return LogisticRegression(featuresCol=features, regParam=penalty, maxIter=20, standardization=False).fit(rows)
 
 
-def co_train(text: np.ndarray, metadata: np.ndarray, labels: np.ndarray, rounds: int = ROUNDS) -> Classifier:
-    """Fit both views on rows labelled 0 or 1, and in each round on what the other is surest of among those labelled NaN.
+def _with_margin(rows: DataFrame, model: LogisticRegressionModel, view: str, name: str) -> DataFrame:
+    """``rows`` with the log odds of label 1 that ``model`` sees in ``view``."""
+    model = model.copy().setFeaturesCol(view).setRawPredictionCol("raw").setProbabilityCol("").setPredictionCol("")
+    return model.transform(rows).withColumn(name, vector_to_array("raw")[1]).drop("raw")
 
-    Every fourth labelled row is kept apart; on these the two margins are
+
+def co_train(rows: DataFrame, rounds: int = ROUNDS) -> Classifier:
+    """Fit both views on ``label`` and, round by round, on what the other view is sure of among all rows without one.
+
+    Rows marked ``apart`` teach neither view; on them the margins of both are
     calibrated together.
     """
-    known = np.flatnonzero(~np.isnan(labels))
-    apart, known = known[::4], np.delete(known, np.s_[::4])
-    pool = np.flatnonzero(np.isnan(labels))
-    views = [text, metadata]
-    taught = [(known, labels[known]), (known, labels[known])]
-    for _ in range(rounds):
-        weights = [logistic(view[rows], y) for view, (rows, y) in zip(views, taught)]
-        if not len(pool):
-            break
-        for k in (0, 1):
-            margins = _margin(views[k][pool], weights[k])
-            share = labels[known].mean()
-            low, high = np.quantile(margins, [TAUGHT * (1 - share), 1 - TAUGHT * share])
-            sure = (margins < min(low, 0)) | (margins > max(high, 0))
-            taught[1 - k] = (np.concatenate([known, pool[sure]]), np.concatenate([labels[known], margins[sure] > 0]))
-    both = np.column_stack([_margin(view[apart], w) for view, w in zip(views, weights)])
-    return Classifier(*weights, logistic(both, labels[apart]))
-
-
-def _one_hot(buckets: list[list[int]]) -> np.ndarray:
-    x = np.zeros((len(buckets), BUCKETS))
-    for row, some in zip(x, buckets):
-        row[some] = 1
-    return x
+    learning = rows.where("NOT apart")
+    labels = [F.col("label")] * 2
+    sure = log(SURE / (1 - SURE))
+    for left in reversed(range(rounds)):
+        models = [_fitted(learning, view, label, penalty) for (view, penalty), label in zip(VIEWS.items(), labels)]
+        if left:
+            learning = rows.where("NOT apart")
+            for model, view in zip(models, VIEWS):
+                learning = _with_margin(learning, model, view, f"{view}_margin")
+            told = [F.when(F.abs(f"{view}_margin") >= sure, (F.col(f"{view}_margin") > 0).cast("double")) for view in VIEWS]
+            labels = [F.coalesce("label", other) for other in reversed(told)]
+    return Classifier(*models, _fitted(_both_margins(rows.where("apart"), *models), "margins", F.col("label"), 1e-3))
 
 
-def fit(docs: DataFrame, labels: DataFrame, label: str, text: str = "text", key: str = "doc_id",
-        metadata: tuple[str, ...] = ("source", "lang", "n_chars"), sample_rows: int = SAMPLE_ROWS) -> Classifier:
-    """Learn ``label`` (0 or 1) from about ``sample_rows`` rows of ``labels`` and as many documents without a label.
+def _both_margins(rows: DataFrame, text: LogisticRegressionModel, metadata: LogisticRegressionModel) -> DataFrame:
+    found = _with_margin(_with_margin(rows, text, "text_view", "text_margin"), metadata, "metadata_view", "metadata_margin")
+    return VectorAssembler(inputCols=["text_margin", "metadata_margin"], outputCol="margins").transform(found)
 
-    Rows are drawn by a hash of their key. Without labels of both values nothing
-    tells documents apart, and all get one probability: a half without any
-    label, nearer to the only value the more labels there are.
+
+def fit(docs: DataFrame, labels: DataFrame, label: str, text: str = "text", key: str = "doc_id",
+        metadata: tuple[str, ...] = METADATA, rounds: int = ROUNDS) -> Classifier:
+    """Learn ``label`` (0 or 1) from all labelled documents and, through the other view, from all without a label.
+
+    The vectors of all documents are written once to the cluster's shared
+    folder, and every round reads them there. A quarter of the labelled
+    documents, by a hash of their key, is kept apart to calibrate the result.
+    Of several labels with one key the highest counts; repeated documents teach
+    as often as they occur. Without labels of both values nothing tells
+    documents apart, and all get one probability: a half without any label,
+    nearer to the only value the more labels there are.
     """
-    known = labels.select(F.col(key).alias("key"), F.col(label).cast("double").alias("label")).dropna()
-    keys = docs.select(F.col(key).alias("key")).dropna().join(known, "key", "left_anti").withColumn("label", F.lit(float("nan")))
-
-    def drawn(rows: DataFrame) -> DataFrame:
-        share = sample_rows / max(1, rows.count())
-        return rows.where(F.pmod(F.xxhash64("key"), F.lit(1 << 30)) < int(share * (1 << 30)))
-
-    sample = F.broadcast(drawn(known).unionByName(drawn(keys)).dropDuplicates(["key"]))
-    found = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), metadata_buckets(docs, list(metadata)).alias("buckets"))
-    vectors = append_columns(found.join(sample, "key"), "text", [T.StructField("features", T.ArrayType(T.DoubleType()))],
-                             lambda c: [pa.array(list(text_features(c)), pa.list_(pa.float64()))], keep_text=False)
-    rows = vectors.orderBy(F.xxhash64("key")).toPandas()
-    seen = rows["label"].dropna()
-    if seen.nunique() < 2:
-        ones = seen.sum()
-        features = text_features(pa.array([""])).shape[1]
-        return Classifier(np.zeros(features + 1), np.zeros(BUCKETS + 1), np.array([0, 0, np.log((ones + 1) / (len(seen) - ones + 1))]))
-    return co_train(np.stack(rows["features"]), _one_hot(rows["buckets"]), rows["label"].to_numpy())
-
-
-def score(docs: DataFrame, classifier: Classifier, text: str = "text", metadata: tuple[str, ...] = ("source", "lang", "n_chars"),
+    own_key = F.coalesce(F.col(f"`{key}`").cast("string"), F.concat(F.lit("no key "), F.xxhash64(f"`{text}`").cast("string")))
+    known = (labels.select(F.col(key).cast("string").alias("key"), F.col(label).cast("double").alias("label"))
+             .dropna().groupBy("key").agg(F.max("label").alias("label")))
+    apart = F.col("label").isNotNull() & (F.pmod(F.xxhash64("key"), F.lit(4)) == 0)
+    path = output_dir(docs.sparkSession, "quality", uuid4().hex)
+    views(docs, text, metadata, own_key.alias("key")).join(known, "key", "left").withColumn("apart", apart).drop("key").write.parquet(path)
+    rows = docs.sparkSession.read.parquet(path)
+    seen = {(r.apart, r.label): r["count"] for r in rows.where("label IS NOT NULL").groupBy("apart", "label").count().collect()}
+    if len({value for _, value in seen}) < 2:
+        ones = sum(n for (_, value), n in seen.items() if value == 1)
+        return Classifier(chance=(ones + 1) / (sum(seen.values()) + 2))
+    if len(seen) < 4:  # too few labels to keep some apart: all teach, and all calibrate
+        both = F.explode(F.when(F.col("label").isNull(), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True))))
+        rows = rows.withColumn("apart", both)
+    return co_train(rows, rounds)
+
+
+def score(docs: DataFrame, classifier: Classifier, text: str = "text", metadata: tuple[str, ...] = METADATA,
           keep_text: bool = True) -> DataFrame:
     """``docs`` with ``text_margin``, ``metadata_margin`` and ``quality_score``, the calibrated probability of label 1.
 
     Null texts count as empty, and a null in the metadata as a value of its own.
+    Every row gets its own score, repeated ones too. Columns of ``docs`` with
+    the names of the new ones are replaced.
     """
-    margin = lambda column: [pa.array(_margin(text_features(column), classifier.text))]
-    weights = F.array(*map(F.lit, classifier.metadata[:-1].tolist()))
-    seen = F.array_distinct(metadata_buckets(docs, list(metadata)))
-    total = F.aggregate(seen, F.lit(float(classifier.metadata[-1])), lambda s, b: s + F.get(weights, b))
-    found = append_columns(docs.withColumn("metadata_margin", total), text, [T.StructField("text_margin", T.DoubleType())], margin, keep_text)
-    a, b, c = classifier.combined.tolist()
-    return found.withColumn("quality_score", 1 / (1 + F.exp(-(a * F.col("text_margin") + b * F.col("metadata_margin") + c))))
+    new = ("text_margin", "metadata_margin", "quality_score")
+    kept = [f"`{c}`" for c in docs.columns if c.lower() not in new and (keep_text or c != text)]
+    if classifier.combined is None:
+        return docs.select(*kept, F.lit(0.0).alias(new[0]), F.lit(0.0).alias(new[1]), F.lit(classifier.chance).alias(new[2]))
+    found = _both_margins(views(docs, text, metadata, F.struct(*kept).alias("doc")), classifier.text, classifier.metadata)
+    found = _with_margin(found, classifier.combined, "margins", "log_odds")
+    return found.select("doc.*", *new[:2], (1 / (1 + F.exp(-F.col("log_odds")))).alias(new[2]))

@@ -233,6 +233,29 @@ def test_quality_learns_from_both_views(spark):
     assert all((r.quality_score > 0.5) == bool(r.doc_id % 2) for r in scored)
 
 
+def test_quality_views_teach_each_other_and_odd_rows_get_scores(spark):
+    """Few labels: texts of a topic never labelled are told apart by what the metadata taught about them."""
+    def text(i):
+        topic = "labelled" if i < 40 else "other"
+        return " ".join(f"{topic}{'good' if i % 2 else 'bad'}{(i * k) % 7}" for k in range(1, 9))
+
+    rows = [(i, text(i), "press" if i % 2 else "spam", 10, -1.0) for i in range(400)]
+    odd = [(None, None, None, None, 0.0), (7, text(7), "press", 10, 0.0), (7, text(7), "press", 10, 0.0), (500, "", "press", 10, 0.0)]
+    docs = spark.createDataFrame(rows + odd, "doc_id bigint, text string, source string, n_chars bigint, Quality_Score double")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)] + [(7, 1), (7, None), (None, 0)], "doc_id bigint, quality int")
+    classifier = quality.fit(docs, labels, "quality", metadata=("source", "n_chars"))
+    found = quality.score(docs, classifier, metadata=("source", "n_chars"))
+    assert found.columns == ["doc_id", "text", "source", "n_chars", "text_margin", "metadata_margin", "quality_score"]
+    scored = found.collect()
+    assert len(scored) == len(rows) + len(odd) and all(0 <= r.quality_score <= 1 for r in scored)
+    assert len({r.quality_score for r in scored if r.doc_id == 7}) == 1
+    alone = quality.fit(docs, labels, "quality", metadata=("source", "n_chars"), rounds=1)
+    untaught = {r.doc_id: r.text_margin for r in quality.score(docs, alone, metadata=("source", "n_chars")).collect()}
+    unseen = [r for r in scored if r.doc_id is not None and 40 <= r.doc_id < 400]
+    assert all((r.text_margin > 0) == bool(r.doc_id % 2) for r in unseen)
+    assert len({round(untaught[r.doc_id], 9) for r in unseen if r.doc_id % 2}) < len(unseen) / 2
+
+
 def test_learning_without_labels(spark, docs):
     unlabelled = docs.withColumn("lang", F.lit(None).cast("string")).withColumn("n_chars", F.length("text"))
     found = language_id.identify(unlabelled, language_id.fit(unlabelled)).collect()
