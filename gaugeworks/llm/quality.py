@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from math import log
 from uuid import uuid4
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel, NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import FeatureHasher, HashingTF, Normalizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -17,14 +17,15 @@ from gaugeworks.session import output_dir
 
 ROUNDS = 3
 SURE = 0.95
-"""A document teaches the other view when its own view gives one value at least this probability."""
+"""A document teaches the other view when its own view gives one value at least this probability, with and without
+the value's base rate: else a common value would be taught on no evidence."""
 TEXT_BUCKETS = 1 << 12
 METADATA_BUCKETS = 1 << 10
 METADATA = ("source", "lang", "n_chars")
 TOKEN_BREAK = r"\s+|(?<=[^\p{Punct}])(?=\p{Punct})"
 """Ends words and begins runs of punctuation, which so count as words of their own."""
-VIEWS = {"text_view": 1e-4, "metadata_view": 5e-3}
-"""Penalty on the weights of each view; a few values tell less than many words, and must not look sure by chance."""
+VIEWS = {"text_view": 0.1, "metadata_view": 0.5}
+"""Smoothing of the naive Bayes model of each view, which needs one pass over the documents."""
 
 
 def _metadata_value(docs: DataFrame, name: str) -> Column:
@@ -51,21 +52,21 @@ def views(docs: DataFrame, text: str, metadata: tuple[str, ...], *kept: Column)
 class Classifier:
     """A model for each view and one that calibrates their margins together; without models, one probability for all."""
 
-    text: LogisticRegressionModel | None = None
-    metadata: LogisticRegressionModel | None = None
+    text: NaiveBayesModel | None = None
+    metadata: NaiveBayesModel | None = None
     combined: LogisticRegressionModel | None = None
     chance: float = 0.5
 
 
-def _fitted(rows: DataFrame, features: str, label: Column, penalty: float) -> LogisticRegressionModel:
-    rows = rows.select(F.col(features), label.alias("label")).where("label IS NOT NULL")
-    return LogisticRegression(featuresCol=features, regParam=penalty, maxIter=20, standardization=False).fit(rows)
+def _fitted(rows: DataFrame, view: str, label: Column) -> NaiveBayesModel:
+    rows = rows.select(view, label.alias("label")).where("label IS NOT NULL")
+    return NaiveBayes(featuresCol=view, smoothing=VIEWS[view]).fit(rows)
 
 
-def _with_margin(rows: DataFrame, model: LogisticRegressionModel, view: str, name: str) -> DataFrame:
+def _with_margin(rows: DataFrame, model: NaiveBayesModel, view: str, name: str) -> DataFrame:
     """``rows`` with the log odds of label 1 that ``model`` sees in ``view``."""
     model = model.copy().setFeaturesCol(view).setRawPredictionCol("raw").setProbabilityCol("").setPredictionCol("")
-    return model.transform(rows).withColumn(name, vector_to_array("raw")[1]).drop("raw")
+    return model.transform(rows).withColumn("raw", vector_to_array("raw")).withColumn(name, F.expr("raw[1] - raw[0]")).drop("raw")
 
 
 def co_train(rows: DataFrame, rounds: int = ROUNDS) -> Classifier:
@@ -78,17 +79,21 @@ def co_train(rows: DataFrame, rounds: int = ROUNDS) -> Classifier:
     labels = [F.col("label")] * 2
     sure = log(SURE / (1 - SURE))
     for left in reversed(range(rounds)):
-        models = [_fitted(learning, view, label, penalty) for (view, penalty), label in zip(VIEWS.items(), labels)]
+        models = [_fitted(learning, view, label) for view, label in zip(VIEWS, labels)]
         if left:
             learning = rows.where("NOT apart")
             for model, view in zip(models, VIEWS):
                 learning = _with_margin(learning, model, view, f"{view}_margin")
-            told = [F.when(F.abs(f"{view}_margin") >= sure, (F.col(f"{view}_margin") > 0).cast("double")) for view in VIEWS]
+            told = []
+            for model, view in zip(models, VIEWS):
+                margin, base = F.col(f"{view}_margin"), float(model.pi[1] - model.pi[0])
+                told.append(F.when(F.least(margin, margin - base) >= sure, 1.0).when(F.greatest(margin, margin - base) <= -sure, 0.0))
             labels = [F.coalesce("label", other) for other in reversed(told)]
-    return Classifier(*models, _fitted(_both_margins(rows.where("apart"), *models), "margins", F.col("label"), 1e-3))
+    apart = _both_margins(rows.where("apart"), *models).select("margins", "label")
+    return Classifier(*models, LogisticRegression(featuresCol="margins", regParam=1e-3, maxIter=20).fit(apart))
 
 
-def _both_margins(rows: DataFrame, text: LogisticRegressionModel, metadata: LogisticRegressionModel) -> DataFrame:
+def _both_margins(rows: DataFrame, text: NaiveBayesModel, metadata: NaiveBayesModel) -> DataFrame:
     found = _with_margin(_with_margin(rows, text, "text_view", "text_margin"), metadata, "metadata_view", "metadata_margin")
     return VectorAssembler(inputCols=["text_margin", "metadata_margin"], outputCol="margins").transform(found)
 
@@ -135,5 +140,5 @@ def score(docs: DataFrame, classifier: Classifier, text: str = "text", metadata:
     if classifier.combined is None:
         return docs.select(*kept, F.lit(0.0).alias(new[0]), F.lit(0.0).alias(new[1]), F.lit(classifier.chance).alias(new[2]))
     found = _both_margins(views(docs, text, metadata, F.struct(*kept).alias("doc")), classifier.text, classifier.metadata)
-    found = _with_margin(found, classifier.combined, "margins", "log_odds")
-    return found.select("doc.*", *new[:2], (1 / (1 + F.exp(-F.col("log_odds")))).alias(new[2]))
+    found = classifier.combined.copy().setProbabilityCol("chances").transform(found)
+    return found.select("doc.*", *new[:2], vector_to_array("chances")[1].alias(new[2]))
