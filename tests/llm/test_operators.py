@@ -138,6 +138,25 @@ def test_similar_groups(docs, texts):
     assert {r.doc_id for r in jaccard_join.one_of_each_group(docs).collect()} == set(texts) - {4, 7, 8}
 
 
+def test_only_texts_that_are_compared_leave_their_task(spark):
+    rows = [(i, i * 7919, prose(i)) for i in range(200)]
+    docs = spark.createDataFrame(rows, "id bigint, doc bigint, text string").repartition(4)
+    codes = jaccard_join._encoded(docs, docs.where("id IN (3, 90)").select("doc"), 5, jaccard_join.sketch).collect()
+    wanted = jaccard_join.gram_sets(pa.array([rows[3][2], rows[90][2]]), 5)
+    assert set(jaccard_join._nodes(*wanted).tolist()) <= {r.node for r in codes} and len(codes) < 10
+
+
+def test_sketches_rule_out_long_texts_with_a_common_passage():
+    draw = np.random.default_rng(1)
+    for n, m, shared in ((3000, 3000, 1500), (2100, 1900, 1000), (2000, 2000, 1800), (2100, 1900, 1800), (40, 36, 35), (1, 1, 1)):
+        grams = np.unique(draw.integers(0, 1 << 63, 2 * (n + m)).astype(np.uint64))
+        draw.shuffle(grams)
+        a, b = np.sort(grams[:n]), np.sort(grams[n - shared : n - shared + m])
+        linked = jaccard_join.shared_enough(a, b, 75)
+        assert linked == (shared > 0.8 * n)
+        assert jaccard_join.sketches_allow(jaccard_join.sketch(a), jaccard_join.sketch(b), 75) == linked
+
+
 def test_first_window_after_texts_without_words(spark):
     ten = " ".join(VOCABULARY)
     five, eight = " ".join(VOCABULARY[:5]), " ".join(VOCABULARY[:8])
