@@ -1,6 +1,8 @@
-"""Layout of the rows for scoring passes: spread when few partitions, unchanged when the cores are full."""
+"""Layout of the rows for fits and scoring passes: spread when few partitions, unchanged when the cores are full."""
 
-from gaugeworks.operators.models import scoring_layout
+from pyspark.sql import functions as F
+
+from gaugeworks.operators.models import scoring_layout, size_partitions
 
 
 def test_small_single_partition_is_spread_and_rows_kept(spark):
@@ -21,3 +23,18 @@ def test_layout_that_fills_the_cores_is_kept(spark):
     cores = spark.sparkContext.defaultParallelism
     df = spark.range(0, 100_000, numPartitions=cores)
     assert scoring_layout(df, rows_per_task=10) is df
+
+
+def partition_sizes(df):
+    return [r["count"] for r in df.groupBy(F.spark_partition_id()).count().collect()]
+
+
+def test_fits_get_a_partition_for_every_core(spark):
+    cores = spark.sparkContext.defaultParallelism
+    lopsided = spark.range(0, 1_000 * cores, numPartitions=1).union(spark.range(0, 0, numPartitions=cores))
+    sizes = partition_sizes(size_partitions(lopsided, rows_per_partition=500_000, rows_at_least=1_000))
+    assert len(sizes) == cores and sum(sizes) == 1_000 * cores and max(sizes) < 2_000
+
+
+def test_fits_on_few_rows_stay_in_one_partition(spark):
+    assert partition_sizes(size_partitions(spark.range(0, 20_000, numPartitions=8), rows_per_partition=500_000)) == [20_000]
