@@ -88,6 +88,25 @@ def test_encoding_equals_the_tokenizer_at_any_leaf_size(texts):
         assert codec.decode(ids, first) == [whole.decode(e, skip_special_tokens=False) for e in expected]
 
 
+def test_new_words_are_encoded_many_at_once(monkeypatch):
+    codec = bpe.Codec(TOKENIZER)
+    whole, handed = codec.whole, []
+
+    class Counting:
+        def encode_batch_fast(self, texts, **options):
+            handed.extend(texts)
+            return whole.encode_batch_fast(texts, **options)
+
+    monkeypatch.setattr(codec, "whole", Counting())
+    monkeypatch.setattr(bpe, "KNOWN_WORDS", 300)
+    words = [f"w{i:b}x{i}," for i in range(900)] + ["a|b", "~", "a~b", "|", "~~", "e\u0301~"]
+    for part in (words, words[::-1], words[:400], words[200:600], words):  # some are known by then, some forgotten
+        ids, first = codec.encode(pa.array([" ".join(part), None, part[0]]))
+        expected = [whole.encode(t, add_special_tokens=False).ids for t in (" ".join(part), "", part[0])]
+        assert [ids[a:b].tolist() for a, b in zip(first, first[1:])] == expected
+    assert len(handed) < 50
+
+
 def test_encode_and_decode_columns(docs):
     rows = bpe.decode(bpe.encode(docs, TOKENIZER), TOKENIZER).collect()
     assert {r.doc_id: r.decoded_text for r in rows}[3] == "one</w>" and len(rows) == docs.count()
