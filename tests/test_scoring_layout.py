@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from gaugeworks.config import WaterQualityConfig
 from gaugeworks.operators.models import scoring_layout, size_partitions
 
 
@@ -38,3 +39,10 @@ def test_fits_get_a_partition_for_every_core(spark):
 
 def test_fits_on_few_rows_stay_in_one_partition(spark):
     assert partition_sizes(size_partitions(spark.range(0, 20_000, numPartitions=8), rows_per_partition=500_000)) == [20_000]
+
+
+def test_more_rows_give_more_partitions_not_larger_ones(spark):
+    n = 200_000 * spark.sparkContext.defaultParallelism
+    rows = spark.range(0, n, numPartitions=n // 50_000)
+    sizes = partition_sizes(size_partitions(rows, WaterQualityConfig().rows_per_partition))
+    assert sum(sizes) == n and max(sizes) <= 100_000
